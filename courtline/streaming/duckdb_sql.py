@@ -146,3 +146,50 @@ FROM firsts GROUP BY 1
 """
 
 STAGE_SILVER_STREAM = _TYPED_WITH_MEASURES
+
+
+def _bronze_sql(dataset: str, table: str, columns: list[str]) -> str:
+    cols = ",\n       ".join(f"nullif(CAST(d.{c} AS VARCHAR), '') AS {c}" for c in columns)
+    return f"""
+WITH f AS (SELECT * FROM landed_files WHERE dataset = '{dataset}'),
+     r AS (SELECT header FROM f ORDER BY batch_no, file_id LIMIT 1),
+     acc AS (SELECT f.file_id, f.batch_no FROM f JOIN r ON f.header = r.header)
+SELECT {cols},
+       acc.batch_no, acc.file_id, CAST(NULL AS VARCHAR) AS _rescued_data
+FROM {table} d JOIN acc USING (file_id)
+"""
+
+
+_GAME_COLS = ["game_id", "game_date", "season", "home_team_id", "away_team_id", "home_score",
+              "away_score", "winner_team_id", "overtime", "attendance", "arena_id", "region_id",
+              "quarter1_home", "quarter1_away", "total_fouls", "game_duration_min"]
+_PLAYER_COLS = ["player_id", "player_name", "position", "team_id", "region_id", "birth_date",
+                "height_cm", "weight_kg", "jersey_number", "years_experience", "salary_usd",
+                "is_active", "nationality", "draft_year", "draft_round", "college"]
+_TEAM_SEASON_COLS = ["stat_id"] + [c.strip() for c in _TS_PAYLOAD.split(",")]
+_REGION_COLS = ["region_id", "region_name", "country", "major_city", "notes"]
+
+INGEST_GAMES_BRONZE = _bronze_sql("games", "game_feed", _GAME_COLS)
+INGEST_PLAYERS_BRONZE = _bronze_sql("players", "player_feed", _PLAYER_COLS)
+INGEST_TEAM_SEASONS_BRONZE = _bronze_sql("team_seasons", "team_season_feed", _TEAM_SEASON_COLS)
+INGEST_REGIONS_BRONZE = _bronze_sql("regions", "region_list", _REGION_COLS)
+INGEST_RESUME_AFTER_STOP = INGEST_GAMES_BRONZE
+
+INGEST_ALL_DATASETS = """
+WITH r AS (
+  SELECT dataset, header AS remembered FROM landed_files
+  QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY batch_no, file_id) = 1
+), f AS (
+  SELECT l.dataset, l.file_id, l.header = r.remembered AS ok FROM landed_files l JOIN r USING (dataset)
+), rows AS (
+  SELECT file_id, count(*) AS n FROM (
+    SELECT file_id FROM game_feed UNION ALL SELECT file_id FROM player_feed
+    UNION ALL SELECT file_id FROM team_season_feed UNION ALL SELECT file_id FROM region_list)
+  GROUP BY 1
+)
+SELECT dataset, count(*) FILTER (WHERE ok) AS files_loaded,
+       count(*) FILTER (WHERE NOT ok) AS files_rejected,
+       CAST(coalesce(sum(n) FILTER (WHERE ok), 0) AS BIGINT) AS rows_loaded
+FROM f LEFT JOIN rows USING (file_id)
+GROUP BY dataset
+"""

@@ -32,7 +32,7 @@ def dedup_games(spark: SparkSession, folder: str, root: str, files_per_trigger:
     append-only and doubles as the set of seen games, so any grouping of loads
     into micro-batches, and any replay, gives the same sink.
     """
-    sink = AppendLog(spark, f"{root}/first_deliveries", ["game_id"])
+    sink = AppendLog(spark, f"{root}/first_deliveries")
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +55,7 @@ def game_state(spark: SparkSession, folder: str, root: str, files_per_trigger: i
     a row from a lower load never replaces one from a higher load, so replays
     and any grouping of loads into micro-batches give the same table.
     """
-    table = SegmentedTable(spark, f"{root}/game_state", ["game_id"], [])
+    table = SegmentedTable(spark, f"{root}/game_state", ["game_id"])
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -78,8 +78,8 @@ def load_audit(spark: SparkSession, folder: str, root: str, files_per_trigger: i
     first load is kept in a keyed table (the lowest load wins), and new games
     are counted from it.
     """
-    stats = SegmentedTable(spark, f"{root}/load_stats", ["batch_no"], [])
-    first_seen = SegmentedTable(spark, f"{root}/first_seen", ["game_id"], [])
+    stats = SegmentedTable(spark, f"{root}/load_stats", ["batch_no"])
+    first_seen = SegmentedTable(spark, f"{root}/first_seen", ["game_id"])
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -135,8 +135,8 @@ def results_by_season(spark: SparkSession, folder: str, root: str, files_per_tri
     and the totals are state kept beside the checkpoint; both are rebuilt from
     earlier micro-batches on a replay, so a restart never counts a game twice.
     """
-    seen = AppendLog(spark, f"{root}/seen_games", ["game_id"])
-    totals = SegmentedTable(spark, f"{root}/results", ["game_year", "game_result"], [])
+    seen = AppendLog(spark, f"{root}/seen_games")
+    totals = SegmentedTable(spark, f"{root}/results", ["game_year", "game_result"])
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -167,9 +167,9 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
     the checkpoint, so loads may be grouped into micro-batches freely.  A week
     is final once the watermark passes its end (see ``final_weeks``).
     """
-    seen = AppendLog(spark, f"{root}/counted_games", ["game_id"])
-    latest = AppendLog(spark, f"{root}/latest_date", [])
-    totals = SegmentedTable(spark, f"{root}/weeks", ["week_start"], [])
+    seen = AppendLog(spark, f"{root}/counted_games")
+    latest = AppendLog(spark, f"{root}/latest_date")
+    totals = SegmentedTable(spark, f"{root}/weeks", ["week_start"])
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:

@@ -1,84 +1,110 @@
-"""Keyed tables maintained by micro-batches, stored as append-only segments.
+"""Tables maintained by micro-batches, stored as append-only segments.
 
 ``foreachBatch`` runs at least once per micro-batch: after a failure Spark
-replays the batch.  These stores therefore never rewrite or delete files.
-Micro-batch ``k`` appends one segment holding the new rows of every key it
-touched, tagged with ``k``.  A key's current rows are those of its latest
-segment; untouched keys keep theirs.  A replayed batch writes the same rows
-again for the same segment, and readers drop such copies, so replays change
-nothing.  Only the keys a batch touches are rewritten.
+replays the batch.  These stores never rewrite or delete files.  Micro-batch
+``k`` writes segment ``k`` into a fresh attempt folder; a segment that already
+has a committed attempt is not written again, and readers take exactly one
+committed attempt per segment.  That makes every micro-batch's write
+exactly-once, even for rows that legitimately repeat.
+
+``SegmentedTable`` keeps rows per key: a key's current rows are those of the
+latest segment that touched it, so a micro-batch rewrites only the keys it
+touches.  ``AppendLog`` keeps every segment's rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 SEGMENT = "__segment"
+_MARKER = "_SUCCESS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
-def _read_segments(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed segment files under ``root``, or None before the first commit."""
-    if not _exists(spark, root):
-        return None
-    try:
-        return spark.read.option("recursiveFileLookup", "true").parquet(root)
-    except AnalysisException:
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def committed_segments(spark: SparkSession, root: str) -> dict[int, str]:
+    """Segment number -> path of its first committed attempt."""
+    out = {}
+    for seg in _list_dirs(spark, root):
+        if not seg.startswith("segment="):
+            continue
+        base = f"{root}/{seg}"
+        for attempt in _list_dirs(spark, base):
+            marker, fs = _fs(spark, f"{base}/{attempt}/{_MARKER}")
+            if fs.exists(marker):
+                out[int(seg.split("=", 1)[1])] = f"{base}/{attempt}"
+                break
+    return out
+
+
+def write_once(rows: DataFrame, root: str, segment: int) -> bool:
+    """Write ``rows`` as ``segment`` unless a committed attempt exists; True if written."""
+    spark = rows.sparkSession
+    if segment in committed_segments(spark, root):
+        return False
+    rows.withColumn(SEGMENT, F.lit(segment).cast("long")) \
+        .write.parquet(f"{root}/segment={segment}/attempt-{uuid.uuid4().hex}")
+    return True
+
+
+def read_segments(spark: SparkSession, root: str, before: int | None = None
+                  ) -> DataFrame | None:
+    """All committed segments (older than ``before`` when given), or None if there are none."""
+    segs = committed_segments(spark, root)
+    paths = [p for k, p in sorted(segs.items()) if before is None or k < before]
+    if not paths:
         return None
+    return spark.read.parquet(*paths)
 
 
 class SegmentedTable:
-    """Rows identified by ``keys`` plus ``row_id`` columns, replaced key by key."""
+    """Rows identified by ``keys``, replaced key by key."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], row_id: list[str]):
-        self.spark, self.root, self.keys, self.row_id = spark, root.rstrip("/"), keys, row_id
-
-    def exists(self) -> bool:
-        return _exists(self.spark, self.root)
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
 
     def rows(self, before: int | None = None) -> DataFrame | None:
         """Current rows of every key, from segments older than ``before`` when given."""
-        df = _read_segments(self.spark, self.root)
+        df = read_segments(self.spark, self.root, before)
         if df is None:
             return None
-        if before is not None:
-            df = df.filter(F.col(SEGMENT) < F.lit(before))
         # NULL is a key value like any other here, so pick by window, not by join.
         newest = F.max(SEGMENT).over(Window.partitionBy(*self.keys))
         return (df.withColumn("__newest", newest)
                   .filter(F.col(SEGMENT) == F.col("__newest"))
-                  .dropDuplicates([*self.keys, *self.row_id])
                   .drop(SEGMENT, "__newest"))
 
-    def write(self, rows: DataFrame, segment: int) -> None:
-        """Append the new rows of the keys touched by micro-batch ``segment``."""
-        rows.withColumn(SEGMENT, F.lit(segment).cast("long")) \
-            .write.mode("append").parquet(f"{self.root}/segment={segment}")
+    def write(self, rows: DataFrame, segment: int) -> bool:
+        """Store the new rows of the keys touched by micro-batch ``segment``."""
+        return write_once(rows, self.root, segment)
 
 
 class AppendLog:
-    """Rows appended per micro-batch; a replayed batch's copies are dropped on read."""
+    """Rows appended per micro-batch, each micro-batch exactly once."""
 
-    def __init__(self, spark: SparkSession, root: str, row_id: list[str]):
-        self.spark, self.root, self.row_id = spark, root.rstrip("/"), row_id
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-    def append(self, rows: DataFrame, segment: int) -> None:
-        rows.withColumn(SEGMENT, F.lit(segment).cast("long")) \
-            .write.mode("append").parquet(f"{self.root}/segment={segment}")
+    def append(self, rows: DataFrame, segment: int) -> bool:
+        return write_once(rows, self.root, segment)
 
-    def rows(self, before: int | None = None) -> DataFrame | None:
+    def rows(self, before: int | None = None, with_segment: bool = False) -> DataFrame | None:
         """Every appended row (segments older than ``before`` when given)."""
-        df = _read_segments(self.spark, self.root)
-        if df is None:
-            return None
-        if before is not None:
-            df = df.filter(F.col(SEGMENT) < F.lit(before))
-        return df.dropDuplicates([SEGMENT, *self.row_id]).drop(SEGMENT)
+        df = read_segments(self.spark, self.root, before)
+        if df is None or with_segment:
+            return df
+        return df.drop(SEGMENT)
