@@ -547,3 +547,21 @@ SELECT stat_id, team_id, season,
 FROM {CURRENT_TEAM_SEASONS}
 ORDER BY win_percentage DESC NULLS LAST
 """
+
+
+def _accepted_rows(table: str, dataset: str) -> str:
+    """Rows of ``table`` that came in files whose header matched the dataset's first file."""
+    return f"""(SELECT d.* FROM {table} d JOIN (
+      SELECT l.file_id FROM landed_files l JOIN (
+        SELECT header FROM landed_files WHERE dataset = '{dataset}'
+        ORDER BY batch_no, file_id LIMIT 1) r ON l.header = r.header
+      WHERE l.dataset = '{dataset}') a USING (file_id))"""
+
+
+MEDALLION_END_TO_END = (DIM_PLAYERS
+                        .replace("FROM player_feed\n",
+                                 f"FROM {_accepted_rows('player_feed', 'players')}\n")
+                        .replace("FROM team_season_feed ",
+                                 f"FROM {_accepted_rows('team_season_feed', 'team_seasons')} ")
+                        .replace("FROM region_list ",
+                                 f"FROM {_accepted_rows('region_list', 'regions')} "))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Business columns of each feed, in delivered header order.
 GAME_COLUMNS = [
@@ -78,3 +79,27 @@ def regions(spark: SparkSession, data_dir: str, columns: list[str] | None = None
 
 def landed_files(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     return read_feed(spark, data_dir, "landed_files", columns)
+
+
+# Non-text column types of each dataset, used to type text (bronze) rows like the feeds.
+COLUMN_TYPES = {
+    "games": {"game_id": "bigint", "home_team_id": "bigint", "away_team_id": "bigint",
+              "winner_team_id": "bigint", "overtime": "int", "attendance": "int",
+              "arena_id": "bigint", "region_id": "bigint", "quarter1_home": "int",
+              "quarter1_away": "int", "total_fouls": "int", "game_duration_min": "int"},
+    "players": {"player_id": "bigint", "team_id": "bigint", "region_id": "bigint",
+                "height_cm": "int", "weight_kg": "int", "jersey_number": "int",
+                "years_experience": "int", "salary_usd": "bigint", "is_active": "int",
+                "draft_year": "int", "draft_round": "int"},
+    "team_seasons": {"stat_id": "bigint", "team_id": "bigint", "wins": "int", "losses": "int",
+                     "playoff_appearance": "int", "region_id": "bigint"},
+    "regions": {"region_id": "bigint"},
+}
+
+
+def typed_like_feed(bronze: DataFrame, dataset: str) -> DataFrame:
+    """Bronze text rows with the feed's column types (text that is no number becomes NULL)."""
+    types = COLUMN_TYPES[dataset]
+    _, columns, _ = DATASETS[dataset]
+    out = [F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in columns]
+    return bronze.select(*out, F.col("batch_no").cast("int"), F.col("file_id").cast("long"))
