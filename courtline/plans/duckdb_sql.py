@@ -565,3 +565,31 @@ MEDALLION_END_TO_END = (DIM_PLAYERS
                                  f"FROM {_accepted_rows('team_season_feed', 'team_seasons')} ")
                         .replace("FROM region_list ",
                                  f"FROM {_accepted_rows('region_list', 'regions')} "))
+
+
+PLAYER_CAREER_STINTS = """
+WITH r AS (SELECT DISTINCT player_id, batch_no, team_id FROM player_feed),
+c AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR team_id IS DISTINCT FROM lag(team_id) OVER w
+                 THEN 1 ELSE 0 END AS changed
+  FROM r WINDOW w AS (PARTITION BY player_id ORDER BY batch_no)
+), s AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY player_id ORDER BY batch_no
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+              AS stint
+  FROM c
+)
+SELECT player_id, stint, any_value(team_id) AS team_id, min(batch_no) AS first_batch_no,
+       max(batch_no) AS last_batch_no, count(*) AS deliveries
+FROM s GROUP BY player_id, stint
+"""
+
+MARGIN_BY_SEASON = f"""
+WITH g AS ({_DECIDED})
+SELECT season, count(*) AS games, avg(abs(home_score - away_score)) AS avg_margin,
+       count(*) FILTER (WHERE abs(home_score - away_score) <= 3) AS close_games,
+       count(*) FILTER (WHERE abs(home_score - away_score) >= 20) AS blowouts
+FROM g
+WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND home_score <> away_score
+GROUP BY season
+"""

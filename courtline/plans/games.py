@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import labels as L
 from courtline.functions import parsing as P
 from courtline.operators import quality
-from courtline.operators.latest import first_per_key
-from courtline.operators.ranking import top_ties_per_group
+from courtline.operators.latest import first_per_key, latest_per_key
+from courtline.operators.ranking import rank_within_groups, running_totals, top_ties_per_group
 from courtline.plans.current import current_games, decided, team_game_rows, typed_scores
 from courtline.plans import silver
 from courtline.sources import feeds
@@ -99,8 +99,8 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = team_game_rows(g, ["season"])
     table = (rows.groupBy("season", "team_id")
                  .agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")))
-    w = Window.partitionBy("season").orderBy(F.col("wins").desc())
-    return table.withColumn("standing", F.rank().over(w).cast("int"))
+    ranked = rank_within_groups(table, "season", "wins", ["team_id"], "standing", "__row")
+    return ranked.select("season", "team_id", "wins", "losses", "standing")
 
 
 def _dated_decided_team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,29 +114,27 @@ def _dated_decided_team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_running_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's wins and losses to date after every decided game of a season."""
     rows = _dated_decided_team_rows(spark, data_dir)
-    w = (Window.partitionBy("team_id", "season").orderBy("game_date", "game_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.select("team_id", "game_id", "season", "game_date",
-                       F.sum(F.col("won").cast("long")).over(w).alias("wins_to_date"),
-                       F.sum((~F.col("won")).cast("long")).over(w).alias("losses_to_date"))
+    won = F.col("won").cast("long")
+    totals = running_totals(rows, ["team_id", "season"], ["game_date", "game_id"],
+                            {"wins_to_date": won, "losses_to_date": F.lit(1) - won})
+    return totals.select("team_id", "game_id", "season", "game_date", "wins_to_date",
+                         "losses_to_date")
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest run of consecutive wins per team and season (0 if none)."""
+    """Longest run of consecutive wins per team and season (0 if none).
+
+    A run of wins keeps (position in season - wins so far) constant, so runs
+    are groups of winning rows sharing that value.
+    """
     rows = _dated_decided_team_rows(spark, data_dir)
-    order = Window.partitionBy("team_id", "season").orderBy("game_date", "game_id")
-    # Islands of wins: row position minus the number of wins so far is constant
-    # within a run of consecutive wins.
-    wins_so_far = F.sum(F.col("won").cast("long")).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = rows.withColumn("island", F.row_number().over(order) - wins_so_far)
-    runs = (tagged.filter("won").groupBy("team_id", "season", "island")
-                  .agg(F.count(F.lit(1)).alias("run")))
-    longest = runs.groupBy("team_id", "season").agg(F.max("run").alias("longest"))
-    teams = rows.select("team_id", "season").distinct()
-    return (teams.join(longest, ["team_id", "season"], "left")
-                 .select("team_id", "season",
-                         F.coalesce("longest", F.lit(0)).cast("int").alias("longest_win_streak")))
+    totals = running_totals(rows, ["team_id", "season"], ["game_date", "game_id"],
+                            {"wins_so_far": F.col("won").cast("long")})
+    tagged = totals.withColumn("island", F.col("position_in_group") - F.col("wins_so_far"))
+    runs = (tagged.groupBy("team_id", "season", "island")
+                  .agg(F.count_if("won").alias("run")))
+    return (runs.groupBy("team_id", "season")
+                .agg(F.max("run").cast("int").alias("longest_win_streak")))
 
 
 def winner_score_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +190,14 @@ def sampled_games(spark: SparkSession, data_dir: str, fraction: float = 0.01,
 
     Each game is kept independently with probability ``fraction`` by hashing its
     id with the seed, so the same seed and input give the same sample however
-    the rows are partitioned.
+    the rows are partitioned.  The hash depends on the game only, so the sample
+    is taken on the raw rows, before the per-game pick shuffles them.
     """
-    g = current_games(spark, data_dir, ["season"])
     buckets = 1 << 30
-    h = F.pmod(F.xxhash64(F.col("game_id"), F.lit(seed)), F.lit(buckets))
-    return g.filter(h < F.lit(int(fraction * buckets))).select("game_id", "season")
+    keep = F.pmod(F.xxhash64(F.col("game_id"), F.lit(seed)), F.lit(buckets)) < F.lit(
+        int(fraction * buckets))
+    rows = feeds.games(spark, data_dir, ["game_id", "batch_no", "season"]).filter(keep)
+    return latest_per_key(rows, "game_id").select("game_id", "season")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
@@ -217,3 +217,18 @@ def clean_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed game rows without a missing date or score; missing attendance becomes 0."""
     typed = silver.typed_games(feeds.games(spark, data_dir))
     return quality.clean_nulls(typed, ["game_date", "home_score", "away_score"], {"attendance": 0})
+
+
+# Margin thresholds: a close game is decided by at most 3 points, a blowout by 20 or more.
+CLOSE_MARGIN, BLOWOUT_MARGIN = 3, 20
+
+
+def margin_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season label: decided games, mean winning margin, close games and blowouts."""
+    g = decided(typed_scores(current_games(
+        spark, data_dir, ["season", "home_team_id", "away_team_id", "home_score", "away_score"])))
+    margin = F.abs(F.col("home_score") - F.col("away_score"))
+    return (g.groupBy("season")
+             .agg(F.count(F.lit(1)).alias("games"), F.avg(margin).alias("avg_margin"),
+                  F.count_if(margin <= CLOSE_MARGIN).alias("close_games"),
+                  F.count_if(margin >= BLOWOUT_MARGIN).alias("blowouts")))

@@ -136,3 +136,25 @@ def team_seasons_as_of(spark: SparkSession, data_dir: str, load: int = 300) -> D
     typed = silver.silver_team_seasons_frame(
         feeds.team_seasons(spark, data_dir).filter(F.col("batch_no") <= F.lit(load)))
     return latest_per_key(typed, "stat_id")
+
+
+def player_career_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's stints: consecutive deliveries with the same team (NULL equal to NULL).
+
+    Copies collapse first, so a player's window holds at most one row per load.
+    Output: player_id, stint (from 1), team_id, first and last batch_no of the
+    stint, and its number of deliveries.
+    """
+    rows = feeds.players(spark, data_dir, ["player_id", "batch_no", "team_id"]).dropDuplicates(
+        ["player_id", "batch_no"])
+    w = Window.partitionBy("player_id").orderBy("batch_no")
+    prev = F.lag("team_id").over(w)
+    first = F.row_number().over(w) == 1
+    changed = (first | ~F.col("team_id").eqNullSafe(prev)).cast("int")
+    tagged = rows.withColumn("__changed", changed).withColumn(
+        "stint", F.sum("__changed").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return (tagged.groupBy("player_id", "stint")
+                  .agg(F.first("team_id").alias("team_id"),
+                       F.min("batch_no").alias("first_batch_no"),
+                       F.max("batch_no").alias("last_batch_no"),
+                       F.count(F.lit(1)).alias("deliveries")))
