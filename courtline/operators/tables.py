@@ -90,14 +90,27 @@ def publish_keep_schema(df: DataFrame, name: str, root: str) -> str:
     return publish(df, name, root)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a catalog table, or None if the catalog lacks it."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location")
+    first = rows.select("data_type").first()
+    return None if first is None else first[0]
+
+
 def restore(spark: SparkSession, name: str, root: str) -> bool:
-    """Register ``name`` from storage if the catalog lacks it; True if a version exists."""
-    if spark.catalog.tableExists(name):
-        return True
+    """Make ``name`` point at the newest complete version under ``root``; False if there is none.
+
+    A catalog entry left by another job (or none at all, in a new session) is
+    replaced, so the table always reflects this root's storage.
+    """
     current = latest_version(spark, root)
     if current is None:
         return False
-    register(spark, name, current)
+    location = table_location(spark, name)
+    if location is None or location.rstrip("/").split(":", 1)[-1] != current.split(":", 1)[-1]:
+        register(spark, name, current)
     return True
 
 
