@@ -57,8 +57,9 @@ def silver_games_frame(feed: DataFrame) -> DataFrame:
     NULL attendance last.  row_flag: the same order numbered 1..n, ties broken
     by game_id then batch_no.
     """
-    return rank_within_groups(with_game_measures(typed_games(feed)), "game_year", "attendance",
-                              ["game_id", "batch_no"])
+    return (feed.transform(typed_games)
+                .transform(with_game_measures)
+                .transform(rank_within_groups, "game_year", "attendance", ["game_id", "batch_no"]))
 
 
 def games_rescued(feed: DataFrame) -> DataFrame:

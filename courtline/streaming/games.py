@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtline.functions import labels as L
 from courtline.functions import parsing as P
 from courtline.operators.latest import first_per_key, latest_per_key
+from courtline.operators import tables
 from courtline.plans import silver
 from courtline.sources import feeds
 from courtline.streaming.segments import AppendLog, SegmentedTable
@@ -214,17 +215,17 @@ def stage_games(spark: SparkSession, folder: str, root: str, view: str = "games_
     """Append typed game rows to a silver feed, then copy the feed into a stage table.
 
     The silver feed is an append-only Parquet file sink (one commit per
-    micro-batch); the stage reads it as a stream, is exposed as a streaming
-    view under ``view``, and is written to ``gold.games_stage`` under its own
-    checkpoint.
+    micro-batch) registered as ``silver.games_feed``; the stage reads that
+    table as a stream, is exposed as a streaming view under ``view``, and is
+    written to ``gold.games_stage`` under its own checkpoint.
     """
     feed_path = f"{root}/silver_games_feed"
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger=64)
-    typed = silver.with_game_measures(silver.typed_games(stream))
+    typed = stream.transform(silver.typed_games).transform(silver.with_game_measures)
     run_available(typed.writeStream.format("parquet").option("path", feed_path)
                   .outputMode("append"), f"{root}/_checkpoint_feed")
-    feed = spark.readStream.schema(spark.read.parquet(feed_path).schema).parquet(feed_path)
-    feed.createOrReplaceTempView(view)
+    tables.register(spark, "silver.games_feed", feed_path)
+    spark.readStream.table("silver.games_feed").createOrReplaceTempView(view)
     spark.sql("CREATE DATABASE IF NOT EXISTS gold")
     stage = spark.table(view).writeStream.format("parquet").option("path", f"{root}/stage")
     run_available_table(stage, f"{root}/_checkpoint_stage", "gold.games_stage")
