@@ -9,7 +9,7 @@ from courtline.functions import parsing as P
 from courtline.operators import quality
 from courtline.plans import gold, silver
 from courtline.plans.current import (
-    current_games, current_players, current_team_seasons, decided, team_game_rows, typed_scores,
+    current_games, current_players, current_team_seasons, decided, typed_scores,
 )
 from courtline.sources import feeds
 

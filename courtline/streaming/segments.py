@@ -29,26 +29,18 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 def committed_segments(spark: SparkSession, root: str) -> dict[int, str]:
-    """Segment number -> path of its first committed attempt."""
-    out = {}
-    for seg in _list_dirs(spark, root):
-        if not seg.startswith("segment="):
-            continue
-        base = f"{root}/{seg}"
-        for attempt in _list_dirs(spark, base):
-            marker, fs = _fs(spark, f"{base}/{attempt}/{_MARKER}")
-            if fs.exists(marker):
-                out[int(seg.split("=", 1)[1])] = f"{base}/{attempt}"
-                break
-    return out
+    """Segment number -> path of its first committed attempt (one glob listing)."""
+    p, fs = _fs(spark, f"{root}/segment=*/attempt-*/{_MARKER}")
+    found = fs.globStatus(p) or []
+    attempts: dict[int, list[str]] = {}
+    for status in found:
+        attempt = status.getPath().getParent()
+        segment = attempt.getParent().getName()
+        if segment.startswith("segment="):
+            attempts.setdefault(int(segment.split("=", 1)[1]), []).append(
+                f"{root}/{segment}/{attempt.getName()}")
+    return {k: sorted(v)[0] for k, v in attempts.items()}
 
 
 def write_once(rows: DataFrame, root: str, segment: int) -> bool:
