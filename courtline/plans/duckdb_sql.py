@@ -593,3 +593,15 @@ FROM g
 WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND home_score <> away_score
 GROUP BY season
 """
+
+SCHEDULE_COMPONENTS = f"""
+WITH RECURSIVE e AS (
+  SELECT home_team_id AS a, away_team_id AS b FROM {CURRENT_GAMES}
+  UNION SELECT away_team_id, home_team_id FROM {CURRENT_GAMES}
+), reach(node, label) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT e.b, reach.label FROM reach JOIN e ON reach.node = e.a
+), c AS (SELECT node AS team_id, min(label) AS component FROM reach GROUP BY 1)
+SELECT team_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
+"""
