@@ -63,3 +63,43 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from the file system's summaries."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def scale_settings(total_input_bytes: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Settings that keep shuffle partitions near ``target_partition_bytes``.
+
+    The initial shuffle partition count follows the input size, so a 100 TB run
+    starts with partitions that fit executor memory instead of spilling;
+    adaptive execution then coalesces small ones and splits skewed ones.
+    """
+    partitions = max(200, -(-total_input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, paths: list[str]) -> dict:
+    """Size the session's shuffle settings from the inputs a job is about to read."""
+    settings = scale_settings(input_bytes(spark, paths))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

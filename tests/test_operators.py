@@ -161,3 +161,12 @@ def test_normalize_text_and_dedup(spark):
                                   (2, None, 2)], "g long, s string, batch_no int")
     got = sorted(map(tuple, quality.dedup_exact(rows, ["g", "s"]).collect()), key=str)
     assert got == sorted([(1, " 104", 3, 2), (1, "104", 4, 1), (2, None, 1, 2)], key=str)
+
+
+def test_scale_settings_follow_input_size():
+    from courtline.session import scale_settings
+    small = scale_settings(10 << 20)
+    big = scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
