@@ -29,49 +29,71 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_segments(spark: SparkSession, root: str) -> dict[int, str]:
-    """Segment number -> path of its first committed attempt (one glob listing)."""
-    p, fs = _fs(spark, f"{root}/segment=*/attempt-*/{_MARKER}")
+def committed_segments(spark: SparkSession, root: str, kind: str = "segment") -> dict[int, str]:
+    """Segment (or snapshot) number -> path of its first committed attempt, from one glob."""
+    p, fs = _fs(spark, f"{root}/{kind}=*/attempt-*/{_MARKER}")
     found = fs.globStatus(p) or []
     attempts: dict[int, list[str]] = {}
     for status in found:
         attempt = status.getPath().getParent()
-        segment = attempt.getParent().getName()
-        if segment.startswith("segment="):
-            attempts.setdefault(int(segment.split("=", 1)[1]), []).append(
-                f"{root}/{segment}/{attempt.getName()}")
+        folder = attempt.getParent().getName()
+        if folder.startswith(f"{kind}="):
+            attempts.setdefault(int(folder.split("=", 1)[1]), []).append(
+                f"{root}/{folder}/{attempt.getName()}")
     return {k: sorted(v)[0] for k, v in attempts.items()}
 
 
-def write_once(rows: DataFrame, root: str, segment: int) -> bool:
-    """Write ``rows`` as ``segment`` unless a committed attempt exists; True if written."""
+def write_once(rows: DataFrame, root: str, segment: int, kind: str = "segment",
+               tag: int | None = None) -> bool:
+    """Write ``rows`` as ``segment`` unless a committed attempt exists; True if written.
+
+    Rows carry ``tag`` (default: the segment number) in the segment column.
+    """
     spark = rows.sparkSession
-    if segment in committed_segments(spark, root):
+    if segment in committed_segments(spark, root, kind):
         return False
-    rows.withColumn(SEGMENT, F.lit(segment).cast("long")) \
-        .write.parquet(f"{root}/segment={segment}/attempt-{uuid.uuid4().hex}")
+    rows.withColumn(SEGMENT, F.lit(segment if tag is None else tag).cast("long")) \
+        .write.parquet(f"{root}/{kind}={segment}/attempt-{uuid.uuid4().hex}")
     return True
 
 
-def read_segments(spark: SparkSession, root: str, before: int | None = None
-                  ) -> DataFrame | None:
-    """All committed segments (older than ``before`` when given), or None if there are none."""
+def read_segments(spark: SparkSession, root: str, before: int | None = None,
+                  since_snapshot: bool = False) -> DataFrame | None:
+    """Committed segments older than ``before`` (all when None), or None if there are none.
+
+    With ``since_snapshot``, the newest snapshot taken at or before ``before``
+    replaces every segment older than it.
+    """
     segs = committed_segments(spark, root)
-    paths = [p for k, p in sorted(segs.items()) if before is None or k < before]
+    start, paths = None, []
+    if since_snapshot:
+        snaps = committed_segments(spark, root, "snapshot")
+        usable = [k for k in snaps if before is None or k <= before]
+        if usable:
+            start = max(usable)
+            paths.append(snaps[start])
+    paths += [p for k, p in sorted(segs.items())
+              if (before is None or k < before) and (start is None or k >= start)]
     if not paths:
         return None
     return spark.read.parquet(*paths)
 
 
 class SegmentedTable:
-    """Rows identified by ``keys``, replaced key by key."""
+    """Rows identified by ``keys``, replaced key by key.
+
+    Every ``compact_every`` segments the current rows are also written as a
+    snapshot, so a read takes the newest snapshot plus the segments after it
+    instead of every segment ever written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
+        self.compact_every = compact_every
 
     def rows(self, before: int | None = None) -> DataFrame | None:
         """Current rows of every key, from segments older than ``before`` when given."""
-        df = read_segments(self.spark, self.root, before)
+        df = read_segments(self.spark, self.root, before, since_snapshot=True)
         if df is None:
             return None
         # NULL is a key value like any other here, so pick by window, not by join.
@@ -82,7 +104,17 @@ class SegmentedTable:
 
     def write(self, rows: DataFrame, segment: int) -> bool:
         """Store the new rows of the keys touched by micro-batch ``segment``."""
-        return write_once(rows, self.root, segment)
+        written = write_once(rows, self.root, segment)
+        if self.compact_every and (segment + 1) % self.compact_every == 0:
+            self.compact(segment + 1)
+        return written
+
+    def compact(self, upto: int) -> bool:
+        """Snapshot the current rows as of the segments before ``upto``."""
+        current = self.rows(before=upto)
+        if current is None:
+            return False
+        return write_once(current, self.root, upto, kind="snapshot", tag=upto - 1)
 
 
 class AppendLog:

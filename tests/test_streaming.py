@@ -1,5 +1,6 @@
 """Streaming jobs on small made-up deliveries: grouping of loads, reruns and late rows."""
 
+import datetime as dt
 import os
 import time
 
@@ -39,7 +40,6 @@ def deliveries(spark, loads):
 
 
 def add_loads(spark, folder, loads):
-    import datetime as dt
     rows = [r[:16] + (r[16], 900 + r[16], dt.datetime(2021, 1, 1)) for r in ROWS if r[16] in loads]
     df = spark.createDataFrame(rows, GAME_SCHEMA)
     df.repartition("batch_no").write.mode("append").partitionBy("batch_no").parquet(folder)
@@ -108,18 +108,34 @@ def test_ingest_rerun_loads_nothing_and_unknown_dataset_fails(spark):
     with open(os.path.join(folder, "regions_0001_00000000.csv"), "w", newline="") as fh:
         fh.write('region_id,region_name,country,major_city,notes\n'
                  '1,North, ,Oslo,"cold, windy ""north"" side\nsecond line"\n'
-                 '2, Padded ,Norway,Bergen,\n')
+                 '2, Padded ,Norway,Bergen,\n'
+                 '3,Short,Norway\n')
     manifest = spark.createDataFrame(
         [(1, "regions", 1, "source/regions/2021/regions_0001_00000000.csv")],
         "file_id long, dataset string, batch_no int, file_name string")
     bronze = run_folder(spark, "bronze")
     first = I.ingest_all(spark, landing, bronze, manifest, ["regions"]).first()
-    assert (first.files_loaded, first.files_rejected, first.rows_loaded) == (1, 0, 2)
+    assert (first.files_loaded, first.files_rejected, first.rows_loaded) == (1, 0, 3)
     second = I.ingest_all(spark, landing, bronze, manifest, ["regions"]).first()
     assert (second.files_loaded, second.rows_loaded) == (0, 0)
     rows = sorted(tuple(r) for r in I.BronzeIngest(spark, landing, "regions", bronze, manifest)
-                  .bronze().select("region_id", "region_name", "country", "notes").collect())
-    assert rows == [("1", "North", " ", 'cold, windy "north" side\nsecond line'),
-                    ("2", " Padded ", "Norway", None)]
+                  .bronze().select("region_id", "region_name", "country", "notes", "_rescued_data",
+                                   "batch_no", "file_id").collect())
+    assert rows == [("1", "North", " ", 'cold, windy "north" side\nsecond line', None, 1, 1),
+                    ("2", " Padded ", "Norway", None, None, 1, 1),
+                    ("3", "Short", "Norway", None, "3,Short,Norway", 1, 1)]
     with pytest.raises(I.UnknownDatasetError):
         I.ingest_all(spark, landing, bronze, manifest, ["teams"])
+
+
+def test_segment_snapshots_do_not_change_reads(spark):
+    from courtline.streaming.segments import SegmentedTable
+    plain = SegmentedTable(spark, run_folder(spark, "plain"), ["k"], compact_every=0)
+    packed = SegmentedTable(spark, run_folder(spark, "packed"), ["k"], compact_every=2)
+    for seg in range(5):
+        rows = spark.createDataFrame([(seg % 3, f"v{seg}"), (10 + seg, "x")], "k long, v string")
+        plain.write(rows, seg)
+        packed.write(rows, seg)
+    for before in (None, 1, 2, 3, 4, 5):
+        a, b = plain.rows(before), packed.rows(before)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
