@@ -77,6 +77,8 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
     moves by more than ``tol``.
     """
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(None).cast("double").alias("pr"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("w_out"))
     trans = (weights.join(out_w, "src")
                     .select("src", "dst", (F.col("w") / F.col("w_out")).alias("p"))).persist()
