@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import labels as L
 from courtline.operators import quality
-from courtline.operators.latest import latest_per_key
+from courtline.operators.latest import as_of_load
 from courtline.plans import gold, silver
 from courtline.plans.current import current_players, current_team_seasons
 from courtline.sources import feeds
@@ -133,9 +133,8 @@ def approx_distinct_players_by_nationality(spark: SparkSession, data_dir: str,
 
 def team_seasons_as_of(spark: SparkSession, data_dir: str, load: int = 300) -> DataFrame:
     """Every team season as it stood after ``load``: its typed row from the latest load up to it."""
-    typed = silver.silver_team_seasons_frame(
-        feeds.team_seasons(spark, data_dir).filter(F.col("batch_no") <= F.lit(load)))
-    return latest_per_key(typed, "stat_id")
+    typed = silver.silver_team_seasons_frame(feeds.team_seasons(spark, data_dir))
+    return as_of_load(typed, "stat_id", load)
 
 
 def player_career_stints(spark: SparkSession, data_dir: str) -> DataFrame:

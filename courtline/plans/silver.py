@@ -119,20 +119,6 @@ def publish_silver(frame: DataFrame, name: str, root: str,
     return frame.sparkSession.read.table(name)
 
 
-def build_silver(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
-    """Publish all four silver tables from the stored feeds; returns them by name."""
-    g, p = feeds.games(spark, data_dir), feeds.players(spark, data_dir)
-    t, r = feeds.team_seasons(spark, data_dir), feeds.regions(spark, data_dir)
-    return {
-        "silver.games": publish_silver(silver_games_frame(g), "silver.games", root, games_rescued(g)),
-        "silver.players": publish_silver(silver_players_frame(p), "silver.players", root,
-                                         players_rescued(p)),
-        "silver.team_seasons": publish_silver(silver_team_seasons_frame(t), "silver.team_seasons",
-                                              root, team_seasons_rescued(t), keep_schema=True),
-        "silver.regions": publish_silver(silver_regions_frame(r), "silver.regions", root),
-    }
-
-
 # --- jobs (spark, data_dir) ------------------------------------------------------
 
 def silver_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,8 +238,3 @@ def run_available_table(writer, checkpoint: str, table: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Batch counterpart of dedup_games: each game's row from its lowest load."""
-    return first_per_key(rows, "game_id")
