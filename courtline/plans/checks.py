@@ -91,31 +91,52 @@ def derive_regions(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce("listed", F.lit(False)).alias("listed")))
 
 
+# Referring columns checked for orphans: (source, column, what the id names).
+ORPHAN_REFERENCES = [
+    ("games", "home_team_id", "team"), ("games", "away_team_id", "team"),
+    ("games", "winner_team_id", "team"), ("games", "arena_id", "team"),
+    ("games", "region_id", "region"), ("players", "team_id", "team"),
+    ("players", "region_id", "region"), ("team_seasons", "region_id", "region"),
+]
+
+
+def _references(df: DataFrame, source: str) -> DataFrame:
+    """One row per non-NULL referring id of ``source``'s current rows: column, kind, id."""
+    refs = [F.struct(F.lit(c).alias("column_name"), F.lit(k).alias("kind"),
+                     F.col(c).cast("long").alias("id"))
+            for s, c, k in ORPHAN_REFERENCES if s == source]
+    return (df.select(F.explode(F.array(*refs)).alias("r"))
+              .select(F.lit(source).alias("source"), "r.*")
+              .filter(F.col("id").isNotNull()))
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per referring column: current rows and distinct ids pointing at no known team or region."""
-    known_teams = feeds.team_seasons(spark, data_dir, ["team_id"]) \
-        .filter(F.col("team_id").isNotNull()).distinct()
-    known_regions = feeds.regions(spark, data_dir, ["region_id"]).distinct()
+    """Per referring column: current rows and distinct ids pointing at no known team or region.
+
+    Each feed's current rows are picked once and unpivoted into (column, id)
+    pairs, so one anti-join against the known ids checks all eight columns.
+    """
+    known = (feeds.team_seasons(spark, data_dir, ["team_id"])
+             .select(F.lit("team").alias("kind"), F.col("team_id").alias("id"))
+             .unionByName(feeds.regions(spark, data_dir, ["region_id"])
+                          .select(F.lit("region").alias("kind"), F.col("region_id").alias("id")))
+             .filter(F.col("id").isNotNull()).distinct())
     g = current_games(spark, data_dir, ["home_team_id", "away_team_id", "winner_team_id",
                                         "arena_id", "region_id"])
     p = current_players(spark, data_dir, ["team_id", "region_id"])
     t = current_team_seasons(spark, data_dir, ["region_id"])
-    refs = [("games", "home_team_id", g, "team"), ("games", "away_team_id", g, "team"),
-            ("games", "winner_team_id", g, "team"), ("games", "arena_id", g, "team"),
-            ("games", "region_id", g, "region"), ("players", "team_id", p, "team"),
-            ("players", "region_id", p, "region"), ("team_seasons", "region_id", t, "region")]
-    out = None
-    for source, column, df, kind in refs:
-        known = (known_teams.select(F.col("team_id").alias("__id")) if kind == "team"
-                 else known_regions.select(F.col("region_id").alias("__id")))
-        ids = df.select(F.col(column).alias("__id")).filter(F.col("__id").isNotNull())
-        orphans = ids.join(known, "__id", "left_anti")
-        part = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                           F.count_distinct("__id").alias("orphan_ids")) \
-            .select(F.lit(source).alias("source"), F.lit(column).alias("column_name"),
-                    "orphan_rows", "orphan_ids")
-        out = part if out is None else out.unionByName(part)
-    return out
+    refs = (_references(g, "games").unionByName(_references(p, "players"))
+            .unionByName(_references(t, "team_seasons")))
+    orphans = (refs.join(known, ["kind", "id"], "left_anti")
+                   .groupBy("source", "column_name")
+                   .agg(F.count(F.lit(1)).alias("orphan_rows"),
+                        F.count_distinct("id").alias("orphan_ids")))
+    every = spark.createDataFrame([(s, c) for s, c, _ in ORPHAN_REFERENCES],
+                                  "source string, column_name string")
+    return (every.join(orphans, ["source", "column_name"], "left")
+                 .select("source", "column_name",
+                         F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+                         F.coalesce("orphan_ids", F.lit(0)).cast("long").alias("orphan_ids")))
 
 
 def team_record_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
