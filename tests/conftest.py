@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from courtline.session import build_session
+from courtline.session import build_session, shared_root
 
 
 def data_root() -> str:
@@ -14,7 +13,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtline-test-ckpt-"))
+    shared_root(session)  # the configured checkpoint directory, or a fresh local one if unset
     yield session
     session.stop()
 
