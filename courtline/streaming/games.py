@@ -180,6 +180,8 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
         prior = latest.rows(before=batch_id)
         prior_max = (prior.agg(F.max("max_date")).first()[0]) if prior is not None else None
         # Per load: the latest date of every earlier load (this batch and before).
+        # per_load holds one row per load of this micro-batch, so one window over
+        # it without partitioning is small by construction.
         per_load = dated.groupBy("batch_no").agg(F.max("game_date").alias("load_max"))
         earlier = F.max("load_max").over(Window.orderBy("batch_no")
                                          .rowsBetween(Window.unboundedPreceding, -1))
