@@ -89,6 +89,15 @@ def load_audit(spark: SparkSession, folder: str, root: str, files_per_trigger: i
                          .agg(F.count(F.lit(1)).alias("rows"),
                               F.count_distinct("game_id").alias("games"),
                               F.max(P.strict_date("game_date")).alias("max_game_date")))
+        # A load whose files fall into several micro-batches adds up: its files
+        # hold disjoint games (copies of a row stay within one file).
+        prior = stats.rows(before=batch_id)
+        if prior is not None:
+            touched = prior.join(per_load.select("batch_no"), "batch_no", "left_semi")
+            per_load = (per_load.unionByName(touched).groupBy("batch_no")
+                        .agg(F.sum("rows").cast("long").alias("rows"),
+                             F.sum("games").cast("long").alias("games"),
+                             F.max("max_game_date").alias("max_game_date")))
         stats.write(per_load, batch_id)
         firsts = batch.groupBy("game_id").agg(F.min("batch_no").alias("first_batch_no"))
         old = first_seen.rows(before=batch_id)
@@ -162,14 +171,15 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
 
     Lateness is judged per load: before load L the watermark is the latest
     game date among rows of earlier loads minus ``lateness_days``, and rows of
-    L dated before it are dropped.  Among the kept rows each game counts once,
+    L dated before it are dropped.  The latest date of every load is kept, so a
+    load whose files fall into several micro-batches is judged the same way.  Among the kept rows each game counts once,
     through its lowest-load row, in the Monday week of its date.  The running
     maximum date, the counted games and the week totals are state kept beside
     the checkpoint, so loads may be grouped into micro-batches freely.  A week
     is final once the watermark passes its end (see ``final_weeks``).
     """
     seen = AppendLog(spark, f"{root}/counted_games")
-    latest = AppendLog(spark, f"{root}/latest_date")
+    load_max = AppendLog(spark, f"{root}/load_max_dates")
     totals = SegmentedTable(spark, f"{root}/weeks", ["week_start"])
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
@@ -177,19 +187,17 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
         dated = (batch.select("game_id", "batch_no", "attendance",
                               P.strict_date("game_date").alias("game_date"))
                       .filter(F.col("game_date").isNotNull())).persist()
-        prior = latest.rows(before=batch_id)
-        prior_max = (prior.agg(F.max("max_date")).first()[0]) if prior is not None else None
-        # Per load: the latest date of every earlier load (this batch and before).
-        # per_load holds one row per load of this micro-batch, so one window over
-        # it without partitioning is small by construction.
-        per_load = dated.groupBy("batch_no").agg(F.max("game_date").alias("load_max"))
+        here = dated.groupBy("batch_no").agg(F.max("game_date").alias("load_max"))
+        # Latest date per load seen so far (earlier micro-batches and this one).
+        # One row per load: a window over it without partitioning stays small.
+        prior = load_max.rows(before=batch_id)
+        per_load = here if prior is None else here.unionByName(prior)
+        per_load = per_load.groupBy("batch_no").agg(F.max("load_max").alias("load_max"))
         earlier = F.max("load_max").over(Window.orderBy("batch_no")
                                          .rowsBetween(Window.unboundedPreceding, -1))
-        marks = per_load.select(
-            "batch_no",
-            F.date_sub(F.greatest(earlier, F.lit(prior_max).cast("date")), lateness_days)
-            .alias("watermark"))
-        kept = (dated.join(F.broadcast(marks), "batch_no")
+        marks = per_load.select("batch_no",
+                                F.date_sub(earlier, lateness_days).alias("watermark"))
+        kept = (dated.join(marks, "batch_no")
                      .filter(F.col("watermark").isNull() | (F.col("game_date") >= F.col("watermark"))))
         new = _new_first_rows(kept, seen, batch_id, ["game_date", "attendance"]).persist()
         seen.append(new.select("game_id"), batch_id)
@@ -197,8 +205,7 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
                   .agg(F.count(F.lit(1)).alias("games"),
                        F.coalesce(F.sum("attendance"), F.lit(0)).cast("long").alias("total_attendance")))
         _add_counts(inc, totals, ["week_start"], ["games", "total_attendance"], batch_id)
-        batch_max = dated.agg(F.max("game_date").alias("max_date"))
-        latest.append(batch_max.filter(F.col("max_date").isNotNull()), batch_id)
+        load_max.append(here, batch_id)
         new.unpersist()
         dated.unpersist()
 
