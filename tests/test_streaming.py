@@ -139,3 +139,18 @@ def test_segment_snapshots_do_not_change_reads(spark):
     for before in (None, 1, 2, 3, 4, 5):
         a, b = plain.rows(before), packed.rows(before)
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_a_load_split_over_micro_batches_counts_the_same(spark):
+    folder = os.path.join(run_folder(spark, "deliveries"), "games")
+    load_one = [r[:16] + (r[16], 901, dt.datetime(2021, 1, 1)) for r in ROWS if r[16] == 1]
+    # Load 1 arrives as two files: game 1 in one, both copies of game 2 in the other.
+    for game in (1, 2):
+        part = spark.createDataFrame([r for r in load_one if r[0] == game], GAME_SCHEMA)
+        part.coalesce(1).write.mode("append").partitionBy("batch_no").parquet(folder)
+    add_loads(spark, folder, {2, 3, 4})
+    whole = deliveries(spark, {1, 2, 3, 4})
+    for job in (G.weekly_attendance, G.load_audit, G.results_by_season, G.dedup_games):
+        split = rows_of(job(spark, folder, run_folder(spark, "split"), files_per_trigger=1))
+        once = rows_of(job(spark, whole, run_folder(spark, "once"), files_per_trigger=64))
+        assert split == once, job.__name__
