@@ -37,29 +37,50 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes``: column ``node``; ``edges``: undirected (src, dst) pairs in both
-    directions.  Labels spread one hop per iteration, so the number of
-    iterations is the component diameter; labels only decrease, so an
-    unchanged label sum means convergence.
+    ``nodes``: column ``node``; ``edges``: undirected (src, dst) pairs, in one
+    or both directions.  Each round rewires the edges towards smaller ids: first
+    every node's larger neighbours, then its smaller ones, are attached to the
+    smallest id in reach.  The rewired edges end as one edge from each node to
+    its component's smallest id, after a number of rounds that grows with the
+    logarithm of the component's size, so long chains finish too.
     """
-    labels = nodes.select("node", F.col("node").alias("component")).distinct()
-    total = labels.agg(F.sum("component")).first()[0]
-    for step in range(1, max_iter + 1):
-        spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                       .select(F.col("dst").alias("node"), "component"))
-        new = (labels.unionByName(spread).groupBy("node")
-                     .agg(F.min("component").alias("component")))
-        new = materialize(new, step, every=1)
-        new_total = new.agg(F.sum("component")).first()[0]
-        labels.unpersist()
-        labels = new
-        if new_total == total:
+    shared_root(nodes.sparkSession)
+    links = (edges.filter(F.col("src") != F.col("dst"))
+                  .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                  .distinct().checkpoint(eager=True))
+    before = _fingerprint(links)
+    while before[0]:
+        links = _attach_smaller(_attach_larger(links)).checkpoint(eager=True)
+        after = _fingerprint(links)
+        if after == before:
             break
-        total = new_total
-    return labels
+        before = after
+    return (nodes.select("node").distinct()
+                 .join(links.select(F.col("hi").alias("node"), "lo"), "node", "left")
+                 .select("node", F.coalesce("lo", "node").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Count and order-free hash of an edge set; unchanged means converged."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def _attach_larger(links: DataFrame) -> DataFrame:
+    """Attach every node's larger neighbours to the smallest id among it and its neighbours."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("low")).withColumnRenamed("hi", "lo")
+    return (links.join(smallest, "lo", "left")
+                 .select("hi", F.coalesce("low", "lo").alias("lo")).distinct())
+
+
+def _attach_smaller(links: DataFrame) -> DataFrame:
+    """Attach every node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("hi").agg(F.min("lo").alias("low"))
+    moved = links.join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
+    return moved.filter(F.col("hi") != F.col("lo")).unionByName(
+        smallest.select("hi", F.col("low").alias("lo"))).distinct()
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
