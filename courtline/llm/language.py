@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 200   # labelled documents per language
 EXCERPT_CHARS = 160      # taken from the middle of each
 ALPHABET = 60            # most frequent letters of the samples; others match nothing
 LANE_CHARS = 512
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 21  # parsed together
 
 UNDETERMINED = "und"
 GAP, OTHER_LETTER, PAD, FIRST_LETTER = 0, 1, 2, 3
@@ -178,7 +178,11 @@ def identify(texts: list[str | None], model: PhraseModel) -> tuple[list[str], li
 
 
 def language_of(text: Column, model: PhraseModel, spark: SparkSession) -> Column:
-    """Struct column ``lang`` and ``score`` for a text column; the model is sent to each executor once."""
+    """Struct column ``lang`` and ``score`` for a text column; the model is sent to each executor once.
+
+    A null text or one without letters is ``und`` with score 0.  Where languages
+    need equally many phrases, the first by name wins.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
@@ -207,16 +211,9 @@ def _portions(texts: pd.Series) -> Iterator[list[str | None]]:
         yield part
 
 
-def with_language(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add a struct column ``language`` (``lang``, ``score``) learned from ``labelled`` documents.
-
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``.  A null text or one
-    without letters is ``und`` with score 0, and so is every text if nothing is
-    labelled.  Where languages need equally many phrases, the first by name wins.
-    """
-    spark = docs.sparkSession
-    model = PhraseModel(labelled_excerpts(labelled))
-    return docs.withColumn("language", language_of(docs[text_col], model, spark))
+def learn_languages(labelled: DataFrame) -> PhraseModel:
+    """Learn from documents with ``doc_id``, ``text`` and ``lang``; without any, every text is ``und``."""
+    return PhraseModel(labelled_excerpts(labelled))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,6 +223,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(True))
-    found = with_language(docs, docs.filter(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+    model = learn_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language_of(docs["text"], model, spark).alias("language"))
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"),
                         F.col("language.score").alias("score"))

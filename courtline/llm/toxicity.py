@@ -171,7 +171,10 @@ def find_exceptions(sample: DataFrame, weights: dict[str, float]) -> dict[str, f
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Learn terms, exceptions and the dividing density from documents with ``text`` and ``toxic`` (0 or 1)."""
+    """Learn terms, exceptions and the dividing density from documents with ``text`` and ``toxic`` (0 or 1).
+
+    Without documents of both classes the lexicon is empty and every score 0.
+    """
     shared_root(labelled.sparkSession)
     sample = (labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
                       .distinct().checkpoint())
@@ -220,15 +223,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add column ``toxicity`` to documents, learned from ``labels`` (``doc_id``, ``toxic``) of the same documents.
-
-    Without labels of both classes every score is 0.
-    """
-    lexicon = learn_lexicon(labelled_sample(docs.select("doc_id", docs[text_col].alias("text")), labels))
-    return docs.withColumn("toxicity", toxicity(docs[text_col], lexicon))
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of the four fifths that are not held out.
 
@@ -236,6 +230,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    scored = with_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+    lexicon = learn_lexicon(labelled_sample(docs, read_table(spark, folder, "labels").filter(~held_out)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(docs["text"], lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
