@@ -64,7 +64,7 @@ def simhash(text: Column, shingle_words: int) -> Column:
 
 def _stretches(max_bits: int) -> list[tuple[int, int]]:
     """First segment and number of segments of each stretch of the grid."""
-    count = max_bits // 2 + 1
+    count = max(2, max_bits // 2 + 1)  # a stretch of all segments would not fit a signed number
     if not 0 <= max_bits <= 2 * SEGMENTS - 2:
         raise ValueError(f"max_bits must be between 0 and {2 * SEGMENTS - 2}, not {max_bits}")
     bounds = [SEGMENTS * i // count for i in range(count + 1)]

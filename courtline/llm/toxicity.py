@@ -14,12 +14,10 @@ The lexicon is learned from a sample of labelled documents of bounded size.
 from __future__ import annotations
 
 import re
-import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -50,27 +48,28 @@ SIGN_IN_WORD = re.compile(r"(?<=[^\W_])[@$|](?=[^\W_])")
 SIGNS = {"@": "a", "$": "s", "|": "i"}
 
 
-@lru_cache(maxsize=1)
-def folding() -> dict[int, str]:
-    """Replacement of every code point: a plain letter, the letter itself, or a space."""
-    table = {}
-    for point in range(sys.maxunicode + 1):
+class _Folding(dict):
+    """Replacement of a code point: a plain letter or a space; worked out when it first occurs."""
+
+    def __missing__(self, point: int) -> str:
         char = chr(point)
-        plain = unicodedata.normalize("NFKD", char)[:1].lower() if char.isalnum() else " "
-        plain = LOOK_ALIKES.get(char.lower(), LOOK_ALIKES.get(plain, plain))
-        plain = ONE_FOR_BOTH.get(plain, plain)
-        if plain != char:
-            table[point] = plain
-    for mark in range(0x300, 0x370):  # combining accents vanish, so that the word holds together
-        table[mark] = ""
-    return table
+        if unicodedata.combining(char):
+            plain = ""  # the word holds together without its accents
+        else:
+            plain = unicodedata.normalize("NFKD", char)[:1].lower() if char.isalnum() else " "
+            plain = LOOK_ALIKES.get(char.lower(), LOOK_ALIKES.get(plain, plain))
+        self[point] = ONE_FOR_BOTH.get(plain, plain)
+        return self[point]
+
+
+FOLDING = _Folding()
 
 
 def fold(text: str) -> list[str]:
     """Words of a text in plain letters."""
     if "@" in text or "$" in text or "|" in text:
         text = SIGN_IN_WORD.sub(lambda m: SIGNS[m[0]], text)
-    return text.translate(folding()).split()
+    return text.translate(FOLDING).split()
 
 
 @dataclass
