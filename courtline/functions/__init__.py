@@ -2,7 +2,7 @@
 
 from courtline.functions.labels import (
     age_group, age_years, bmi, game_result, player_position, player_status,
-    salary_band, share, win_percentage,
+    salary_band, share,
 )
 from courtline.functions.parsing import (
     decimal_number, fails_date, fails_decimal, fails_int, is_missing,
@@ -11,7 +11,7 @@ from courtline.functions.parsing import (
 
 __all__ = [
     "age_group", "age_years", "bmi", "game_result", "player_position", "player_status",
-    "salary_band", "share", "win_percentage",
+    "salary_band", "share",
     "decimal_number", "fails_date", "fails_decimal", "fails_int", "is_missing",
     "strict_date", "strict_timestamp", "trimmed_int", "utc_date",
 ]

@@ -80,12 +80,6 @@ def bmi(weight_kg, height_cm) -> Column:
     return F.when(h != 0, w.cast("double") / F.pow(h.cast("double") / F.lit(100.0), F.lit(2.0)))
 
 
-def win_percentage(wins, losses) -> Column:
-    """wins / (wins + losses) * 100 rounded half up to two places; NULL with no games."""
-    w, l = _col(wins), _col(losses)
-    return F.round(F.try_divide(w, w + l) * F.lit(100), 2)
-
-
 def share(part, whole) -> Column:
     """part / whole as double, NULL when whole is 0."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double"))

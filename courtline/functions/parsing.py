@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of valid text, checked before conversion.
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"   # dd/MM/yyyy
-INTEGER_TEXT = r"^[+-]?[0-9]+$"                    # optional sign, digits
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"         # optional sign, digits, optional fraction
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"   # dd/MM/yyyy
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"                    # optional sign, digits
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"         # optional sign, digits, optional fraction
 DATE_FORMAT = "dd/MM/yyyy"
 
 

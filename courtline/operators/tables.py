@@ -36,6 +36,12 @@ def register(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``name`` (``db.table``) at Parquet files in ``path``."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    stored = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(name) and _schema_signature(spark.table(name).schema) == _schema_signature(stored):
+        # Readers find the old rows or the new ones, but never no table.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
@@ -46,15 +52,21 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage the cluster mounts."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest complete version folder under a table root, or None.
 
     Listing goes through the Hadoop file system, so the root may be on any
     storage the cluster mounts.
     """
-    p, fs = _hadoop_path(spark, root)
-    if not fs.exists(p):
+    if not exists(spark, root):
         return None
+    p, fs = _hadoop_path(spark, root)
     versions = sorted(s.getPath().getName() for s in fs.listStatus(p)
                       if s.isDirectory() and s.getPath().getName().startswith("v"))
     for d in reversed(versions):

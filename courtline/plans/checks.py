@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import parsing as P
+from courtline.functions.labels import share
 from courtline.operators import quality
+from courtline.operators.latest import latest_per_key
 from courtline.plans import gold, silver
 from courtline.plans.current import (
     current_games, current_players, current_team_seasons, decided, typed_scores,
@@ -191,6 +193,27 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 # Win percentage as a catalog function, defined once and called from SQL.
+TEAM_FIGURES = ["pts_per_game", "opp_pts_per_game", "rebounds_per_game", "assists_per_game",
+                "steals_per_game", "blocks_per_game", "fg_pct", "three_pt_pct", "ft_pct"]
+
+
+def win_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each figure of a team season goes with its share of wins.
+
+    One pass over the current team seasons gives all correlations.  A figure
+    without two different values, or with only one share of wins, has none.
+    """
+    seasons = silver.silver_team_seasons_frame(latest_per_key(feeds.team_seasons(spark, data_dir), "stat_id"))
+    played = seasons.withColumn("won", share("wins", F.col("wins") + F.col("losses"))).filter("won IS NOT NULL")
+    measures = []
+    for figure in TEAM_FIGURES:
+        won = F.when(F.col(figure).isNotNull(), F.col("won"))
+        varies = (F.min(figure) < F.max(figure)) & (F.min(won) < F.max(won))
+        measures.append(F.struct(F.lit(figure).alias("figure"), F.count(figure).alias("team_seasons"),
+                                 F.when(varies, F.corr(figure, won)).alias("correlation")))
+    return played.agg(F.array(*measures).alias("figures")).select(F.inline("figures"))
+
+
 WIN_PERCENTAGE_FUNCTION = """
 CREATE OR REPLACE FUNCTION {name}(wins INT, losses INT)
 RETURNS DOUBLE

@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtline-ckpt-"))
         current = sc.getCheckpointDir()

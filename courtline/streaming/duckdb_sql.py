@@ -77,6 +77,12 @@ SELECT region_id, region_name, country, major_city, notes, batch_no AS valid_fro
 FROM o
 """
 
+REGION_HISTORY_AS_OF = f"""
+SELECT region_id, region_name, country, major_city, notes, valid_from
+FROM ({DIM_REGIONS_HISTORY.strip().rstrip(';')})
+WHERE valid_from <= 300 AND (valid_to IS NULL OR valid_to > 300)
+"""
+
 HISTORY_INTEGRITY = f"""
 SELECT 'dim_games_history' AS history, count(DISTINCT game_id) AS keys, count(*) AS versions,
        CAST(0 AS BIGINT) AS bad_current, CAST(0 AS BIGINT) AS overlaps, CAST(0 AS BIGINT) AS gaps

@@ -176,7 +176,7 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
     through its lowest-load row, in the Monday week of its date.  The running
     maximum date, the counted games and the week totals are state kept beside
     the checkpoint, so loads may be grouped into micro-batches freely.  A week
-    is final once the watermark passes its end (see ``final_weeks``).
+    is final once the watermark passes its end.
     """
     seen = AppendLog(spark, f"{root}/counted_games")
     load_max = AppendLog(spark, f"{root}/load_max_dates")
@@ -213,12 +213,6 @@ def weekly_attendance(spark: SparkSession, folder: str, root: str, files_per_tri
     return totals.rows()
 
 
-def final_weeks(weeks: DataFrame, latest_date, lateness_days: int = 28) -> DataFrame:
-    """Weeks no later row can change: their end is at or before the watermark."""
-    mark = F.date_sub(F.lit(latest_date).cast("date"), lateness_days)
-    return weeks.filter(F.date_add("week_start", 7) <= mark)
-
-
 def stage_games(spark: SparkSession, folder: str, root: str, view: str = "games_stage_stream"
                 ) -> DataFrame:
     """Append typed game rows to a silver feed, then copy the feed into a stage table.
@@ -226,7 +220,8 @@ def stage_games(spark: SparkSession, folder: str, root: str, view: str = "games_
     The silver feed is an append-only Parquet file sink (one commit per
     micro-batch) registered as ``silver.games_feed``; the stage reads that
     table as a stream, is exposed as a streaming view under ``view``, and is
-    written to ``gold.games_stage`` under its own checkpoint.
+    written under ``root`` with its own checkpoint.  ``gold.games_stage`` then
+    names that folder, whatever it named before.
     """
     feed_path = f"{root}/silver_games_feed"
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger=64)
@@ -235,15 +230,8 @@ def stage_games(spark: SparkSession, folder: str, root: str, view: str = "games_
                   .outputMode("append"), f"{root}/_checkpoint_feed")
     tables.register(spark, "silver.games_feed", feed_path)
     spark.readStream.table("silver.games_feed").createOrReplaceTempView(view)
-    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
     stage = spark.table(view).writeStream.format("parquet").option("path", f"{root}/stage")
-    run_available_table(stage, f"{root}/_checkpoint_stage", "gold.games_stage")
+    run_available(stage, f"{root}/_checkpoint_stage")
+    tables.register(spark, "gold.games_stage", f"{root}/stage")
     return spark.read.table("gold.games_stage")
 
-
-def run_available_table(writer, checkpoint: str, table: str) -> None:
-    """Like run_available, writing to a catalog table."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).toTable(table)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))

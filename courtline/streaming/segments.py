@@ -43,6 +43,11 @@ def committed_segments(spark: SparkSession, root: str, kind: str = "segment") ->
     return {k: sorted(v)[0] for k, v in attempts.items()}
 
 
+def next_segment(spark: SparkSession, root: str) -> int:
+    """The number after the last committed segment."""
+    return max(committed_segments(spark, root), default=-1) + 1
+
+
 def write_once(rows: DataFrame, root: str, segment: int, kind: str = "segment",
                tag: int | None = None) -> bool:
     """Write ``rows`` as ``segment`` unless a committed attempt exists; True if written.

@@ -55,8 +55,6 @@ def test_bands_bmi_and_percentages(spark):
     assert col_values(born, L.age_years("b", "2026-01-01")) == [26]
     body = spark.createDataFrame([(80, 200), (80, 0), (None, 180)], "w int, h int")
     assert col_values(body, L.bmi("w", "h")) == [20.0, None, None]
-    rec = spark.createDataFrame([(1, 2), (5, 0), (0, 0), (None, 1)], "w int, l int")
-    assert col_values(rec, L.win_percentage("w", "l")) == [33.33, 100.0, None, None]
 
 
 def test_latest_and_first_per_key(spark):
