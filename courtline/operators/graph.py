@@ -125,4 +125,6 @@ def pagerank(nodes: DataFrame, weights: DataFrame, damping: float = 0.85, tol: f
         rank = new.select("node", "dangling", "pr")
         if moved is not None and moved <= tol:
             break
+    else:
+        raise RuntimeError(f"scores have not settled after {max_iter} iterations")
     return rank.select("node", "pr")

@@ -87,13 +87,14 @@ def publish(df: DataFrame, name: str, root: str) -> str:
 def publish_keep_schema(df: DataFrame, name: str, root: str) -> str:
     """Replace the rows of ``name`` only if ``df`` has the table's exact schema.
 
-    The first publish defines the schema.  A different schema raises
+    The first publish defines the schema; a table already registered under the
+    name counts, wherever its data lie.  A different schema raises
     ``SchemaMismatchError`` before anything is written, so the previous rows
     stay readable.
     """
     spark = df.sparkSession
-    current = latest_version(spark, root)
-    if current is not None:
+    current = latest_version(spark, root) or table_location(spark, name)
+    if current is not None and exists(spark, current):
         stored = spark.read.parquet(current).schema
         if _schema_signature(stored) != _schema_signature(df.schema):
             raise SchemaMismatchError(

@@ -605,3 +605,34 @@ WITH RECURSIVE e AS (
 ), c AS (SELECT node AS team_id, min(label) AS component FROM reach GROUP BY 1)
 SELECT team_id, component, count(*) OVER (PARTITION BY component) AS component_size FROM c
 """
+
+_RECORD_BEFORE = """(
+  SELECT struct_pack(season := season, wins := wins) FROM (
+    SELECT DISTINCT ON (stat_id) * FROM team_season_feed t
+    WHERE t.landed_at < (g.game_date::TIMESTAMP AT TIME ZONE 'UTC') ORDER BY stat_id, batch_no DESC)
+  WHERE team_id = g.{side}_team_id ORDER BY season DESC, stat_id DESC LIMIT 1)"""
+
+GAME_FACTS = f"""
+WITH g AS (
+  SELECT * FROM ({SILVER_GAMES.strip().rstrip(";")})
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY batch_no DESC) = 1
+), facts AS (
+  SELECT g.*, {_RECORD_BEFORE.format(side="home")} AS home, {_RECORD_BEFORE.format(side="away")} AS away,
+    (SELECT region_name FROM region_list r WHERE r.region_id = g.region_id
+       AND r.landed_at < (g.game_date::TIMESTAMP AT TIME ZONE 'UTC') ORDER BY batch_no DESC LIMIT 1) AS region_name
+  FROM g
+)
+SELECT game_id, game_date, season, region_id, region_name, home_team_id, away_team_id, home_score, away_score,
+  game_result, attendance, home.season AS home_record_season, home.wins AS home_record_wins,
+  away.season AS away_record_season, away.wins AS away_record_wins
+FROM facts
+"""
+
+WIN_DRIVERS = " UNION ALL ".join(f"""
+SELECT '{figure}' AS figure, count({figure}) AS team_seasons,
+  CASE WHEN min({figure}) < max({figure}) THEN corr({figure}, wins / (wins + losses)) END AS correlation
+FROM (SELECT * FROM ({SILVER_TEAM_SEASONS.strip().rstrip(";")})
+      QUALIFY row_number() OVER (PARTITION BY stat_id ORDER BY batch_no DESC) = 1)
+WHERE wins + losses > 0 AND {figure} IS NOT NULL""" for figure in (
+    "pts_per_game", "opp_pts_per_game", "rebounds_per_game", "assists_per_game", "steals_per_game",
+    "blocks_per_game", "fg_pct", "three_pt_pct", "ft_pct"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions import labels as L
 from courtline.functions import parsing as P
 from courtline.operators import history as H
-from courtline.operators import quality, tables, upsert
+from courtline.operators import graph, quality, tables, upsert
 from courtline.operators.latest import first_per_key, latest_per_key
 from courtline.operators.ranking import rank_within_groups, running_totals, top_ties_per_group
 from courtline.session import run_folder
@@ -57,6 +57,24 @@ def test_bands_bmi_and_percentages(spark):
     assert col_values(body, L.bmi("w", "h")) == [20.0, None, None]
 
 
+def test_values_with_a_final_line_break_do_not_parse(spark):
+    text = spark.createDataFrame([("104\n",), (" 104 ",)], "t string")
+    assert col_values(text, P.trimmed_int("t")) == [None, 104]
+
+
+def test_long_chains_form_one_component(spark):
+    chain = spark.range(1500).select((F.col("id") + 1).alias("src"), F.col("id").alias("dst"))
+    found = graph.connected_components(spark.range(1501).select(F.col("id").alias("node")), chain)
+    assert found.filter("component != 0").count() == 0
+
+
+def test_scores_that_do_not_settle_raise(spark):
+    nodes = spark.range(3).select(F.col("id").alias("node"))
+    edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (2, 0, 2.0), (0, 2, 1.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.pagerank(nodes, edges, max_iter=2)
+
+
 def test_latest_and_first_per_key(spark):
     df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 3, "c"), (2, 2, None), (2, 5, "z")],
                                "k long, batch_no int, v string")
