@@ -19,8 +19,13 @@ from courtline.session import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a recognisable language; texts without any letter go."""
+    """Keep documents with a recognisable language; texts without any letter go.
+
+    If no document has a language to learn from, every text with a letter stays.
+    """
     model = learn_languages(docs)
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     return docs.filter(language_of(docs["text"], model, spark)["lang"] != UNDETERMINED)
 
 
