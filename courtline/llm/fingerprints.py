@@ -123,14 +123,14 @@ def in_blocks(docs: DataFrame) -> DataFrame:
     blocks = min(MOST_BLOCKS, docs.count() // BLOCK_DOCUMENTS + 1)
     shares = [i / blocks for i in range(1, blocks)]
     bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, MOST_BLOCKS)).first()[0] or [])) if shares else []
-    # Binary search: how many bounds lie below the id.
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-    below = F.lit(0)
-    if bounds:
-        limits = F.lit(bounds)
-        below = F.aggregate(F.lit(steps), F.lit(0), lambda at, step: F.when(
-            F.try_element_at(limits, at + step) < F.col("doc_id"), at + step).otherwise(at))
-    return docs.withColumn("block", below)
+    # Binary search for the number of bounds below the id, one step after the other.  As a
+    # lambda it would keep Spark from seeing that two uses of the blocks are the same shuffle.
+    docs = docs.withColumn("block", F.lit(0))
+    for step in (1 << i for i in reversed(range(len(bounds).bit_length()))):
+        further = F.col("block") + step
+        docs = docs.withColumn("block", F.when(
+            F.try_element_at(F.lit(bounds), further) < F.col("doc_id"), further).otherwise(F.col("block")))
+    return docs
 
 
 def _descending() -> WindowSpec:
