@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +135,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95, id_col: str = "
     shared = spark.sparkContext.broadcast(principal_axes(distinct))
 
     def compare(tile_pair: pa.Table) -> pa.Table:
-        sides = [tile_pair.filter(pa.compute.equal(tile_pair["tile"], t))
+        sides = [tile_pair.filter(pc.equal(tile_pair["tile"], t))
                  for t in sorted({tile_pair["low"][0].as_py(), tile_pair["high"][0].as_py()})]
         length = tile_pair["dimensions"][0].as_py()
         if not all(side.num_rows for side in sides):

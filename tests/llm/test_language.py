@@ -33,7 +33,8 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined():
 def test_held_out_documents_are_recognised(spark, medium_dir):
     found = language.document_languages(spark, medium_dir).join(
         spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
-    right, rows = found.filter("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
+    right, rows = found.filter("held_out").agg(
+        F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
     assert rows > 250 and right > 0.98
 
 
