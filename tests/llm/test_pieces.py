@@ -19,7 +19,7 @@ def test_every_text_comes_back(encoder, text):
 
 def test_pieces_have_the_highest_total_score():
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.5, "▁a": -4.0, "▁ab": -9.0, "ba": -1.0}
-    model = PieceModel({p.encode(): (i, s) for i, (p, s) in enumerate(scores.items())}, list(range(100, 356)), -19.0)
+    model = PieceModel({p: (i, s) for i, (p, s) in enumerate(scores.items())}, list(range(100, 356)), -19.0)
 
     def best(spelled):
         """Highest score over all ways to cut the text, single unknown characters included."""
@@ -43,9 +43,9 @@ def test_trie_finds_its_keys_and_nothing_else():
 
     def find(key):
         state = 0
-        for byte in key:
-            following = trie.base[state] + byte
-            if not following or trie.check[following] != state:
+        for code in key:
+            following = trie.base[state] + code
+            if trie.check[following] != state:
                 return -1
             state = following
         return trie.value[state]
@@ -57,4 +57,6 @@ def test_trie_finds_its_keys_and_nothing_else():
 def test_odd_documents(spark, make_documents):
     encode, decode = piece_columns(spark)
     docs = make_documents([(i, text or "") for i, text in ODD_ROWS])
-    assert all(r.text == r.back for r in docs.select("text", decode(encode("text")).alias("back")).collect())
+    coded = docs.select("text", encode("text").alias("coded"))
+    rows = coded.select("text", "coded.restore", decode("coded.ids").alias("back")).collect()
+    assert all(r.restore and r.text == r.back for r in rows)
