@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -83,7 +83,7 @@ def write_shards(records: DataFrame, folder: str, key: str, size: Column, shards
             return
         bucket = pa.Table.from_batches(held)
         # Records arrive in any order; the order of their ids makes a repeated task repeat its result.
-        by_key = pa.compute.sort_indices(bucket[key]).to_numpy()
+        by_key = pc.sort_indices(bucket[key]).to_numpy()
         order = fisher_yates(bucket.num_rows, [seed, bucket["bucket"][0].as_py()])
         for start in range(0, len(order), ROWS_AT_ONCE):
             rows = by_key[order[start:start + ROWS_AT_ONCE]]
@@ -109,7 +109,9 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
     written = write_shards(documents, f"{run_folder(spark, 'shards')}/documents", "doc_id", size)
-    return with_slots(written).select(
-        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("key").alias("law"), "shard", "slot",
+    # Only these few columns move to find the slots, not the texts.
+    facts = written.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                           "shard", "bucket", "position")
+    return with_slots(facts).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
         shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
