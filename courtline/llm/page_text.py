@@ -6,7 +6,8 @@ hash occurs; what recurs on many of them belongs to the site's template and is
 deleted wherever it stands.  Copies of one page count once, and the inside of an
 article never counts as template, so repeated articles stay whole.  Elements
 that HTML itself marks as something else than content go too, which covers
-menus and adverts that a small site shows only once.
+menus and adverts that a small site shows only once.  An article inside them
+stays, as a class name often tells about the layout of the whole page.
 """
 
 from __future__ import annotations
@@ -33,26 +34,43 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong "
                    "strike sub sup time tt u var".split())
 # Elements that never hold main text.
-NOT_CONTENT = frozenset("head script style noscript template iframe object svg math canvas form button select "
-                        "textarea input dialog menu nav header footer aside".split())
-# Of these, the ones that may be wrapped around an article.
+NEVER_CONTENT = frozenset("head script style noscript template iframe object svg canvas button select textarea "
+                          "input dialog menu annotation annotation-xml".split())
+# Elements that hold none either, but may be wrapped around an article.
 AROUND_CONTENT = frozenset("form header footer aside nav".split())
-ARTICLE = frozenset(["article", "main"])
+# How surely a text inside these elements is main text; 0 elsewhere.
+RANKS = {"main": 1, "article": 2}
+HIGHEST_RANK = 2
 # Words in class, id or role that mark an element as something else than content.
-MARKED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comments consent cookie cookies "
-                   "menu navbar navigation newsletter notice popup promo related respond share sidebar social "
+MARKED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies "
+                   "menu navbar navigation newsletter notice popup promo related share sidebar social "
                    "sponsored".split())
+# Words that mark an area of reader comments, where articles are comments too.
+COMMENTS = frozenset("comments respond".split())
+# The end of a class name that says what an element has, lacks or is filed under, not what it is.
+DESCRIBES = re.compile(r"(?:^(?:category|tag)|(?:^|[-_])(?:with|without|has|no))[-_].*")
+# Ids of elements around the content; their classes describe the layout.
+WRAPPERS = frozenset("content main page wrapper".split())
 # Start tags that end an open element of the given names.
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LETTERS = re.compile(r"[a-z]+")
 
 
+def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words in class, id and role that say what an element is."""
+    names = [(name, part) for name, value in attrs if name in ("class", "id", "role") and value
+             for part in value.lower().split()]
+    words = {word for _, part in names for word in LETTERS.findall(DESCRIBES.sub("", part))}
+    return words & COMMENTS if any(name == "id" and part in WRAPPERS for name, part in names) else words
+
+
 class _Element:
-    __slots__ = ("tag", "dropped", "level", "first", "digest")
+    __slots__ = ("tag", "dropped", "rank", "first", "formula", "digest")
 
-    def __init__(self, tag: str, dropped: bool, level: int, first: int):
-        self.tag, self.dropped, self.level, self.first = tag, dropped, level, first
+    def __init__(self, tag: str, dropped: int, rank: int, first: int, formula: bool):
+        self.tag, self.rank, self.first, self.formula = tag, rank, first, formula
+        self.dropped = dropped  # texts up to this rank go
         self.digest = xxhash.xxh64(tag)
 
 
@@ -63,9 +81,9 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.templates = templates
         self.subtrees: set[int] = set()
-        self.pieces: list[tuple[str, int]] = []  # text, and in how many articles it stands
+        self.pieces: list[tuple[str, int]] = []  # text and its rank
         self.open: list[_Element] = []
-        self.level = 0
+        self.rank = 0
 
     def read(self, html: str) -> str:
         self.feed(html)
@@ -75,17 +93,29 @@ class PageReader(HTMLParser):
         return " ".join("".join(text for text, _ in self.pieces).split())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        formula = tag == "math" or bool(self.open) and self.open[-1].formula
         if tag not in INLINE:
-            self.pieces.append((" ", self.level))
-            if tag not in VOID:
+            self.pieces.append((" ", self.rank))
+            if tag not in VOID and not formula:
                 self._end_implied(tag)
         if tag in VOID:
             return
-        marked = any(name == "hidden" or name in ("class", "id", "role") and value
-                     and not MARKED.isdisjoint(LETTERS.findall(value.lower())) for name, value in attrs)
-        dropped = marked or tag in NOT_CONTENT and not (tag == "header" and self.level)
-        self.open.append(_Element(tag, dropped, self.level, len(self.pieces)))
-        self.level += tag in ARTICLE
+        self.open.append(_Element(tag, self._dropped(tag, attrs), self.rank, len(self.pieces), formula))
+        self.rank = max(self.rank, RANKS.get(tag, 0))
+
+    def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """The highest rank of the texts that go with an element; -1 if it stays."""
+        if any(name == "hidden" for name, _ in attrs) or tag in NEVER_CONTENT:
+            return HIGHEST_RANK
+        words = marks(attrs) if attrs else set()
+        if tag in ("html", "body", *RANKS):
+            # An article within an article may be a comment on it.
+            comment = tag == "article" and self.rank == HIGHEST_RANK and not COMMENTS.isdisjoint(words)
+            return HIGHEST_RANK if comment else -1
+        if not COMMENTS.isdisjoint(words) or tag in ("aside", "nav") and self.rank:
+            return HIGHEST_RANK
+        around = tag in AROUND_CONTENT and not (tag == "header" and self.rank)
+        return self.rank if around or not MARKED.isdisjoint(words) else -1
 
     def _end_implied(self, tag: str) -> None:
         """End a paragraph before the next block, and an item before the next item of its list."""
@@ -108,24 +138,24 @@ class PageReader(HTMLParser):
 
     def _end(self) -> None:
         element = self.open.pop()
-        self.level = element.level
+        self.rank = element.rank
         digest = element.digest.intdigest() - (1 << 63)
         if self.open:
             self.open[-1].digest.update(digest.to_bytes(8, "little", signed=True))
         if element.tag in INLINE:
             return
-        if not element.level and element.tag not in ("html", "body", *ARTICLE) and len(self.pieces) > element.first:
+        if not (element.rank or element.formula or element.tag in ("html", "body", *RANKS)) \
+                and len(self.pieces) > element.first:
             self.subtrees.add(digest)
-            element.dropped |= digest in self.templates
-        if element.dropped:
-            # A form or a header around the article takes only what surrounds it.
-            spared = [piece for piece in self.pieces[element.first:]
-                      if element.tag in AROUND_CONTENT and piece[1] > element.level == 0]
-            self.pieces[element.first:] = spared
-        self.pieces.append((" ", self.level))
+            if digest in self.templates:
+                element.dropped = max(element.dropped, element.rank)
+        if element.dropped >= 0:
+            # What surrounds an article goes without it.
+            self.pieces[element.first:] = [piece for piece in self.pieces[element.first:] if piece[1] > element.dropped]
+        self.pieces.append((" ", self.rank))
 
     def handle_data(self, data: str) -> None:
-        self.pieces.append((data, self.level))
+        self.pieces.append((data, self.rank))
         if self.open:
             self.open[-1].digest.update(" ".join(data.split()).encode("utf-8", "replace"))
 

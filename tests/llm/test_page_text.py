@@ -12,6 +12,24 @@ def test_markup_gives_clean_text():
     assert PageReader().read(html) == "Fish & chips One bold line Two <3 a b"
 
 
+def test_articles_stay_whatever_surrounds_them():
+    # Made-up pages whose wrappers have class names that tell about the layout.
+    for start in ('<body class="right-sidebar"><p>', '<html class="has-cookie"><body id="menu"><div>',
+                  '<div id="content" class="with-sidebar"><p>', '<div id="page" class="right-sidebar"><p>',
+                  '<div class="post category-social"><p>', '<div class="right-sidebar">no<article>',
+                  '<main class="social"><div class="sidebar">no<article class="post promo">',
+                  '<main><form>no<article>', '<article class="post category-social sponsored">'):
+        assert PageReader().read(f'{start}Story<div class="sidebar">no</div><aside>no</aside>') == "Story", start
+    comments = '<div id="comments"><article>no</article></div>'
+    assert PageReader().read(f"<article>Story<article class='comments'>no</article></article>{comments}") == "Story"
+
+
+def test_formulas_stay():
+    html = """<article><p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>
+      <annotation encoding="application/x-tex">no</annotation></semantics></math> holds"""
+    assert PageReader().read(html) == "So x = 1 2 holds"
+
+
 def test_recurring_elements_go_and_repeated_articles_stay(spark):
     # Made-up sites: one repeats a box without any telling name, the other shows it once.
     box = "<div><b>Our</b> partners</div>"
