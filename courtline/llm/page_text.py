@@ -25,8 +25,7 @@ from pyspark.sql.types import StringType
 from courtline.llm.tables import read_table
 from courtline.session import run_folder
 
-LEAST_PAGES = 5       # a template recurs on so many different pages of its host
-LEAST_SHARE = 0.005   # and on this share of them, which bounds the templates of a host
+LEAST_PAGES = 5  # a template recurs on so many different pages of its host, however large that is
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -56,6 +55,8 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LETTERS = re.compile(r"[a-z]+")
 
+ELEMENTS = "host string, page long, text long, subtree long"
+
 
 def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
     """Words in class, id and role that say what an element is."""
@@ -165,34 +166,33 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame) -> DataFrame:
-    """Hashes of recurring elements, as one array ``templates`` for each ``host``.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """Hashes of the elements that may belong to a template: ``host``, ``page``, ``text`` and ``subtree``.
 
-    ``pages`` has ``host`` and ``html``.
+    ``pages`` has ``host``, ``html`` and its hash ``page``; ``text`` is a hash of the page's text.
     """
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for host, html in zip(batch.host, batch.html):
+            for host, html, number in zip(batch.host, batch.html, batch.page):
                 page = PageReader()
                 text = xxhash.xxh64_intdigest(page.read(html)) - (1 << 63)
-                found += [(host, text, subtree) for subtree in (None, *page.subtrees)]
-            yield pd.DataFrame({"host": [x[0] for x in found], "page": [x[1] for x in found],
-                                "subtree": pd.array([x[2] for x in found], dtype="Int64")})
+                found += [(host, number, text, subtree) for subtree in page.subtrees]
+            yield pd.DataFrame(found, columns=["host", "page", "text", "subtree"])
+
+    return pages.select("host", "html", "page").mapInPandas(subtrees, ELEMENTS)
+
 
-    # The row without a subtree counts the host's different pages.
-    counts = (pages.select("host", "html").mapInPandas(subtrees, "host string, page long, subtree long")
-                   .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                   .filter((F.col("pages") >= LEAST_PAGES) | F.col("subtree").isNull()))
-    hosts = counts.filter(F.col("subtree").isNull()).select("host", F.col("pages").alias("all_pages"))
-    return (counts.filter(F.col("subtree").isNotNull()).join(hosts, "host")
-                  .filter(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
-                  .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+def site_templates(elements: DataFrame) -> DataFrame:
+    """The elements that recur on different pages of a host, as rows of ``host`` and ``subtree``."""
+    return (elements.select("host", "text", "subtree").distinct()
+                    .groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
+                    .filter(F.col("pages") >= LEAST_PAGES).select("host", "subtree"))
 
 
 @F.pandas_udf(StringType())
 def main_text(html: pd.Series, templates: pd.Series) -> pd.Series:
-    """Main text of pages, given the hashes of their host's template."""
+    """Main text of pages, given the hashes of the template elements on each."""
     return pd.Series([PageReader(frozenset(() if known is None else known.tolist())).read(page)
                       for page, known in zip(html, templates)], dtype=object)
 
@@ -204,13 +204,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     in page order, joined by one space, and white space inside them is one space.
     """
     known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
-                         F.coalesce("html", F.lit("")).alias("html"))
-    # Read back from storage, their size is known: Spark sends a small table to every
-    # executor and joins a large one by host.
-    stored = f"{run_folder(pages.sparkSession, 'templates')}/templates"
-    site_templates(known).write.parquet(stored)
-    templates = pages.sparkSession.read.schema("host string, templates array<long>").parquet(stored)
-    return known.join(templates, "host", "left").select(
+                         F.coalesce("html", F.lit("")).alias("html")).withColumn("page", F.xxhash64("html"))
+    folder = run_folder(pages.sparkSession, "templates")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        # Read back from storage, its size is known: Spark sends a small table to every
+        # executor, and joins a large one by key.
+        table.write.parquet(f"{folder}/{name}")
+        return pages.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    elements = stored(page_elements(known), "elements")
+    recurring = stored(site_templates(elements), "recurring")
+    # A page gets only the template elements that it has itself.
+    templates = stored(elements.join(recurring, ["host", "subtree"], "left_semi").groupBy("host", "page")
+                               .agg(F.collect_set("subtree").alias("templates")), "pages")
+    return known.join(templates, ["host", "page"], "left").select(
         "page_id", "url", main_text("html", "templates").alias("text"))
 
 

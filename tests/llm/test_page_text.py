@@ -45,6 +45,15 @@ def test_recurring_elements_go_and_repeated_articles_stay(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_templates_need_no_more_pages_on_a_large_host(spark):
+    # A made-up site with a box on 5 of its 1,500 pages, and another on 4.
+    boxes = {**dict.fromkeys(range(5), "<div>Our partners</div>"), **dict.fromkeys(range(5, 9), "<div>Rare</div>")}
+    rows = [(i, "http://a.example/", f"{boxes.get(i, '')}<p>Story {i}") for i in range(1500)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        i: f"Rare Story {i}" if 5 <= i < 9 else f"Story {i}" for i in range(1500)}
+
+
 def test_host_of_addresses(spark):
     urls = {"http://A.example:80/x": "a.example", "https://me@b.example?q": "b.example", "c.example/x": "", None: ""}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host_of(F.col("url")).alias("host"))
