@@ -4,7 +4,8 @@ Every container element of a page gets a hash of its tag, its text and the
 hashes inside it.  Spark counts for each host on how many different pages each
 hash occurs; what recurs on many of them belongs to the site's template and is
 deleted wherever it stands.  Copies of one page count once, and the inside of an
-article never counts as template, so repeated articles stay whole.  Elements
+article never counts as template, so repeated articles stay whole; on a page
+without article elements, its ``main`` element is the article.  Elements
 that HTML itself marks as something else than content go too, which covers
 menus and adverts that a small site shows only once.  An article inside them
 stays, as a class name often tells about the layout of the whole page.
@@ -13,6 +14,7 @@ stays, as a class name often tells about the layout of the whole page.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,7 +22,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from courtline.llm.tables import read_table
 from courtline.session import run_folder
@@ -45,9 +47,11 @@ MARKED = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs co
                    "menu navbar navigation newsletter notice popup promo related share sidebar social "
                    "sponsored".split())
 # Words that mark an area of reader comments, where articles are comments too.
-COMMENTS = frozenset("comments respond".split())
-# The end of a class name that says what an element has, lacks or is filed under, not what it is.
-DESCRIBES = re.compile(r"(?:^(?:category|tag)|(?:^|[-_])(?:with|without|has|no))[-_].*")
+COMMENTS = frozenset("comment comments commentlist commentform commentbox respond reply replies disqus livefyre "
+                     "giscus utterances talkback".split())
+# Parts of a class name that say what an element has, lacks or is filed under, or its state, not what it is.
+DESCRIBES = re.compile(r"(?:^(?:category|tag)|(?:^|[-_])(?:with|without|has|no))[-_].*"
+                       r"|^.*[-_](?:open|closed|enabled|disabled)$")
 # Ids of elements around the content; their classes describe the layout.
 WRAPPERS = frozenset("content main page wrapper".split())
 # Start tags that end an open element of the given names.
@@ -55,7 +59,7 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 LETTERS = re.compile(r"[a-z]+")
 
-ELEMENTS = "host string, page long, text long, subtree long"
+ELEMENTS = "host string, page long, text long, article_rank int, subtree long"
 
 
 def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
@@ -76,12 +80,16 @@ class _Element:
 
 
 class PageReader(HTMLParser):
-    """Collects a page's main text and the hashes of its elements outside articles."""
+    """Collects a page's main text and the hashes of its elements outside articles.
 
-    def __init__(self, templates: frozenset[int] = frozenset()):
+    Texts from ``article_rank`` on are safe from ``templates``.
+    """
+
+    def __init__(self, templates: frozenset[int] = frozenset(), article_rank: int = HIGHEST_RANK):
         super().__init__(convert_charrefs=True)
         self.templates = templates
-        self.subtrees: set[int] = set()
+        self.article_rank = article_rank
+        self.found: tuple[set[int], ...] = tuple(set() for _ in range(HIGHEST_RANK))  # by rank
         self.pieces: list[tuple[str, int]] = []  # text and its rank
         self.open: list[_Element] = []
         self.rank = 0
@@ -91,8 +99,14 @@ class PageReader(HTMLParser):
         self.close()
         while self.open:
             self._end()
+        if not any(rank == HIGHEST_RANK and text.strip() for text, rank in self.pieces):
+            self.article_rank = RANKS["main"]
         return " ".join("".join(text for text, _ in self.pieces).split())
 
+    def subtrees(self) -> set[int]:
+        """Hashes of the elements outside the article, once the page is read."""
+        return set().union(*self.found[:self.article_rank])
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         formula = tag == "math" or bool(self.open) and self.open[-1].formula
         if tag not in INLINE:
@@ -145,9 +159,9 @@ class PageReader(HTMLParser):
             self.open[-1].digest.update(digest.to_bytes(8, "little", signed=True))
         if element.tag in INLINE:
             return
-        if not (element.rank or element.formula or element.tag in ("html", "body", *RANKS)) \
-                and len(self.pieces) > element.first:
-            self.subtrees.add(digest)
+        if element.rank < self.article_rank and len(self.pieces) > element.first \
+                and not (element.formula or element.tag in ("html", "body", *RANKS)):
+            self.found[element.rank].add(digest)
             if digest in self.templates:
                 element.dropped = max(element.dropped, element.rank)
         if element.dropped >= 0:
@@ -167,7 +181,7 @@ def host_of(url: Column) -> Column:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Hashes of the elements that may belong to a template: ``host``, ``page``, ``text`` and ``subtree``.
+    """Hashes of the elements that may belong to a template: ``subtree``, with facts of their page.
 
     ``pages`` has ``host``, ``html`` and its hash ``page``; ``text`` is a hash of the page's text.
     """
@@ -177,8 +191,8 @@ def page_elements(pages: DataFrame) -> DataFrame:
             for host, html, number in zip(batch.host, batch.html, batch.page):
                 page = PageReader()
                 text = xxhash.xxh64_intdigest(page.read(html)) - (1 << 63)
-                found += [(host, number, text, subtree) for subtree in page.subtrees]
-            yield pd.DataFrame(found, columns=["host", "page", "text", "subtree"])
+                found += [(host, number, text, page.article_rank, subtree) for subtree in page.subtrees()]
+            yield pd.DataFrame(found, columns=["host", "page", "text", "article_rank", "subtree"])
 
     return pages.select("host", "html", "page").mapInPandas(subtrees, ELEMENTS)
 
@@ -190,11 +204,18 @@ def site_templates(elements: DataFrame) -> DataFrame:
                     .filter(F.col("pages") >= LEAST_PAGES).select("host", "subtree"))
 
 
+@F.pandas_udf(BinaryType())
+def compressed(html: pd.Series) -> pd.Series:
+    """Pages as they move between executors, where they are by far the largest part."""
+    return pd.Series([zlib.compress(page.encode(), 1) for page in html], dtype=object)
+
+
 @F.pandas_udf(StringType())
-def main_text(html: pd.Series, templates: pd.Series) -> pd.Series:
-    """Main text of pages, given the hashes of the template elements on each."""
-    return pd.Series([PageReader(frozenset(() if known is None else known.tolist())).read(page)
-                      for page, known in zip(html, templates)], dtype=object)
+def main_text(pages: pd.Series, templates: pd.Series, article_rank: pd.Series) -> pd.Series:
+    """Main text of compressed pages, given the hashes of the template elements on each."""
+    return pd.Series([PageReader(frozenset(() if known is None else known.tolist()), rank)
+                      .read(zlib.decompress(page).decode())
+                      for page, known, rank in zip(pages, templates, article_rank)], dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -217,9 +238,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     recurring = stored(site_templates(elements), "recurring")
     # A page gets only the template elements that it has itself.
     templates = stored(elements.join(recurring, ["host", "subtree"], "left_semi").groupBy("host", "page")
-                               .agg(F.collect_set("subtree").alias("templates")), "pages")
-    return known.join(templates, ["host", "page"], "left").select(
-        "page_id", "url", main_text("html", "templates").alias("text"))
+                               .agg(F.collect_set("subtree").alias("templates"),
+                                    F.first("article_rank").alias("article_rank")), "pages")
+    moved = known.select("page_id", "url", "host", "page", compressed("html").alias("content"))
+    return moved.join(templates, ["host", "page"], "left").select(
+        "page_id", "url",
+        main_text("content", "templates", F.coalesce("article_rank", F.lit(HIGHEST_RANK))).alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,26 @@ def test_templates_need_no_more_pages_on_a_large_host(spark):
         i: f"Rare Story {i}" if 5 <= i < 9 else f"Story {i}" for i in range(1500)}
 
 
+def test_boxes_beside_the_article_go_from_the_main_element(spark):
+    # Made-up pages: the first site has articles within main, the second has main alone.
+    box = "<div>Our partners</div>"
+    rows = [(i, "http://a.example/", f"<main>{box}<h1>Title {i}</h1><article>Story {i}{box}</article></main>")
+            for i in range(6)]
+    rows += [(i, "http://b.example/", f"{box}<p>{i}</p><main><p>Same story</p>{box}<ol class='comment-list'>"
+                                      "<li><article>no</article></ol></main>") for i in range(6, 12)]
+    found = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Title {i} Story {i} Our partners" if i < 6 else f"{i} Same story Our partners"
+                     for i in range(12)}
+
+
+def test_reader_comments_go():
+    # Made-up comment areas, none within a marked parent.
+    for area in ('div class="comment"', 'ol class="comment-list"', 'div id="disqus_thread"', 'ul class="replies"'):
+        assert PageReader().read(f"<main><p>Story</p><{area}><article>no</article>") == "Story", area
+    assert PageReader().read('<div class="post comments-open">Story') == "Story"
+
+
 def test_host_of_addresses(spark):
     urls = {"http://A.example:80/x": "a.example", "https://me@b.example?q": "b.example", "c.example/x": "", None: ""}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host_of(F.col("url")).alias("host"))
