@@ -26,7 +26,7 @@ from courtline.llm.tables import read_table
 
 SAMPLE_DOCUMENTS = 200   # labelled documents per language
 EXCERPT_CHARS = 160      # taken from the middle of each
-ALPHABET = 60            # most frequent letters of the samples; others match nothing
+COMMON_LETTERS = 60      # most frequent letters of the samples, looked up fastest
 LANE_CHARS = 512
 CHARS_AT_ONCE = 1 << 21  # parsed together
 
@@ -63,21 +63,26 @@ def labelled_excerpts(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
 
 class PhraseModel:
-    """Suffix automata of several languages over one alphabet.
+    """Suffix automata of several languages over all letters of their samples.
 
     ``tables[l][state, code]`` is the next state, or ``MISSING`` where the
-    sample has no such continuation.
+    sample has no such continuation.  Codes beyond the table's width belong to
+    rarer letters, as in scripts with thousands of them; ``rare[l]`` has the
+    sorted keys of their steps, ``state * len(codes) + code``, and the next states.
     """
 
     def __init__(self, excerpts: dict[str, list[str]]):
         self.languages = sorted(excerpts)
         letters = Counter(c for texts in excerpts.values() for t in texts for c in t.lower() if c.isalpha())
-        self.alphabet = [c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))[:ALPHABET]]
-        self.tables = [self._automaton(excerpts[lang]) for lang in self.languages]
+        self.alphabet = [c for c, _ in sorted(letters.items(), key=lambda x: (-x[1], x[0]))]
+        self.codes = FIRST_LETTER + len(self.alphabet)
+        automata = [self._automaton(excerpts[lang]) for lang in self.languages]
+        self.tables = [table for table, _ in automata]
+        self.rare = [rare for _, rare in automata]
 
-    def _automaton(self, texts: list[str]) -> np.ndarray:
+    def _automaton(self, texts: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
         codes = letter_codes(tuple(self.alphabet))
-        separator = FIRST_LETTER + len(self.alphabet)  # never in a parsed text
+        separator = self.codes  # never in a parsed text
         steps: list[dict[int, int]] = [{}, {}]
         suffix, length, last = [MISSING, MISSING], [0, 0], ROOT
         for text in texts:
@@ -104,24 +109,45 @@ class PhraseModel:
                         at = suffix[at]
                     target = copy
                 suffix[new] = target
-        table = np.zeros((len(steps), separator), np.int32)
+        width = min(self.codes, FIRST_LETTER + COMMON_LETTERS)
+        table = np.zeros((len(steps), width), np.int32)
+        rare = []
         for state, row in enumerate(steps):
             for code, target in row.items():
-                if code != separator:
+                if code < width:
                     table[state, code] = target
+                elif code != separator:
+                    rare.append((state * self.codes + code, target))
         table[:, OTHER_LETTER] = MISSING
         table[:, PAD] = np.arange(len(steps))
-        return table
+        keys, targets = np.array(sorted(rare), np.int64).reshape(-1, 2).T
+        return table, (keys.copy(), targets.astype(np.int32))
+
+    def _rare_steps(self, number: int, states: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """Next states for codes beyond the table's width."""
+        keys, targets = self.rare[number]
+        if not len(keys):
+            return np.full(len(codes), MISSING, np.int32)
+        wanted = np.asarray(states, np.int64) * self.codes + codes
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, targets[at], MISSING)
 
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """Phrases that each lane (a column of codes) needs in each language."""
         counts = np.zeros((len(self.languages), lanes.shape[1]), np.int32)
+        width = min(self.codes, FIRST_LETTER + COMMON_LETTERS)
+        rare_lanes = [np.flatnonzero(codes >= width) for codes in lanes]
         for number, table in enumerate(self.tables):
-            width, flat = table.shape[1], table.ravel()
-            start = np.where(table[ROOT] == MISSING, ROOT, table[ROOT])
+            flat = table.ravel()
+            start = np.r_[table[ROOT], self._rare_steps(number, ROOT, np.arange(width, self.codes))]
+            start = np.where(start == MISSING, ROOT, start).astype(np.int32)
             state = np.full(lanes.shape[1], ROOT, np.int32)
-            for codes in lanes:
-                reached = flat[state * width + codes]
+            for codes, rare in zip(lanes, rare_lanes):
+                if len(rare):
+                    reached = flat[state * width + np.minimum(codes, width - 1)]
+                    reached[rare] = self._rare_steps(number, state[rare], codes[rare])
+                else:
+                    reached = flat[state * width + codes]
                 ended = reached == MISSING
                 counts[number] += ended
                 state = np.where(ended, start[codes], reached)
@@ -138,7 +164,7 @@ def letter_codes(alphabet: tuple[str, ...]) -> np.ndarray:
     """Code of every code point: a letter's place in the alphabet, another letter, or a gap."""
     place = {c: FIRST_LETTER + i for i, c in enumerate(alphabet)}
     return np.fromiter((place.get(chr(p).lower(), OTHER_LETTER) if chr(p).isalpha() else GAP
-                        for p in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
+                        for p in range(sys.maxunicode + 1)), np.int32, sys.maxunicode + 1)
 
 
 def _squeeze(codes: np.ndarray) -> np.ndarray:
@@ -149,13 +175,13 @@ def _squeeze(codes: np.ndarray) -> np.ndarray:
 def identify(texts: list[str | None], model: PhraseModel) -> tuple[list[str], list[float]]:
     """Language and score of each text; ``und`` and 0 where a text has no letter."""
     codes_of = letter_codes(tuple(model.alphabet))
-    coded = [_squeeze(codes_of[_points(t)]) if t else np.zeros(0, np.uint8) for t in texts]
+    coded = [_squeeze(codes_of[_points(t)]) if t else np.zeros(0, np.int32) for t in texts]
     lengths = np.array([len(c) for c in coded])
     counts = np.zeros((len(model.languages), len(texts)), np.int64)
     lanes_of = -(-lengths // LANE_CHARS)
     owner = np.repeat(np.arange(len(texts)), lanes_of)
     if len(owner) and model.languages:
-        every = np.full(len(owner) * LANE_CHARS, PAD, np.uint8)
+        every = np.full(len(owner) * LANE_CHARS, PAD, np.int32)
         first = np.concatenate([[0], np.cumsum(lanes_of)[:-1]]) * LANE_CHARS
         for at, codes in zip(first, coded):
             every[at:at + len(codes)] = codes

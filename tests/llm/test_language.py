@@ -30,6 +30,15 @@ def test_languages_are_told_apart_and_texts_without_letters_are_undetermined():
     assert all(0 < s <= 1 for s, name in zip(scores, names) if name != "und")
 
 
+def test_scripts_with_many_letters_are_told_apart():
+    # Made-up texts: each language has 500 letters of its own, and the first also has Latin ones.
+    letters = {lang: "".join(map(chr, range(first, first + 500)))
+               for lang, first in [("ja", 0x4E00), ("ko", 0xAC00), ("zh", 0x6E00)]}
+    model = PhraseModel({lang: [text, SENTENCES["en"] * (lang == "ja")] for lang, text in letters.items()})
+    for at in range(0, 500, 50):
+        assert identify([text[at:at + 5] for text in letters.values()], model)[0] == ["ja", "ko", "zh"], at
+
+
 def test_held_out_documents_are_recognised(spark, medium_dir):
     found = language.document_languages(spark, medium_dir).join(
         spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
