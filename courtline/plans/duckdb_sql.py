@@ -94,6 +94,20 @@ SELECT region_id, region_name, country, major_city, notes, batch_no FROM region_
 
 OVERWRITE_KEEP_SCHEMA = SILVER_TEAM_SEASONS
 
+# Values of a dimension row, from a player (a), the team's latest season (team) and the region (reg).
+DIM_PLAYER_VALUES = """a.region_id, a.team_id, a.player_id, a.player_name, a.position, a.birth_date,
+       a.height_cm, a.weight_kg, a.jersey_number, a.years_experience, a.salary_usd,
+       a.is_active, a.nationality, a.draft_year, a.draft_round, a.college,
+       a.player_position, a.player_status, a.age,
+       CASE WHEN a.age < 25 THEN 'Young' WHEN a.age BETWEEN 25 AND 40 THEN 'Middle'
+            ELSE 'Seniors' END AS age_group,
+       CASE WHEN a.salary_usd >= 5000000 THEN 'High'
+            WHEN a.salary_usd BETWEEN 2000000 AND 4999999 THEN 'Mid' ELSE 'Low' END
+         AS player_salary,
+       team.season, team.wins, reg.region_name,
+       CASE WHEN a.height_cm <> 0
+            THEN a.weight_kg / power(a.height_cm / 100.0, 2) END AS BMI_BodyMassIndex"""
+
 DIM_PLAYERS = f"""
 WITH p AS (
   SELECT * FROM ({SILVER_PLAYERS})
@@ -101,29 +115,58 @@ WITH p AS (
 ), ts AS (
   SELECT * FROM {CURRENT_TEAM_SEASONS}
 ), team AS (
-  SELECT team_id, season, wins FROM ts WHERE team_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY season DESC, wins DESC) = 1
+  SELECT team_id, season, wins, stat_id FROM ts WHERE team_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY season DESC, stat_id DESC) = 1
 ), reg AS (
   SELECT region_id, region_name FROM {LATEST_REGIONS}
 ), a AS (
   SELECT *, CAST(year(DATE '2026-01-01') - year(birth_date) AS INTEGER) AS age FROM p
 )
-SELECT a.region_id, a.team_id, a.player_id, a.player_name, a.position, a.birth_date,
-       a.height_cm, a.weight_kg, a.jersey_number, a.years_experience, a.salary_usd,
-       a.is_active, a.nationality, a.draft_year, a.draft_round, a.college,
-       a.player_position, a.player_status, a.age,
-       CASE WHEN a.age < 25 THEN 'Young' WHEN a.age BETWEEN 25 AND 40 THEN 'Middle'
-            ELSE 'Seniors' END AS age_group,
-       CASE WHEN a.salary_usd >= 5000000 THEN 'High'
-            WHEN a.salary_usd BETWEEN 2000000 AND 4999999 THEN 'Mid' ELSE 'Low' END
-         AS player_salary,
-       team.season, team.wins, reg.region_name,
-       CASE WHEN a.height_cm <> 0
-            THEN a.weight_kg / power(a.height_cm / 100.0, 2) END AS BMI_BodyMassIndex
+SELECT {DIM_PLAYER_VALUES}
 FROM a LEFT JOIN team ON a.team_id = team.team_id
        LEFT JOIN reg ON a.region_id = reg.region_id
 """
 
+_DIM_COLUMNS = ["region_id", "team_id", "player_id", "player_name", "position", "birth_date", "height_cm", "weight_kg",
+                "jersey_number", "years_experience", "salary_usd", "is_active", "nationality", "draft_year",
+                "draft_round", "college", "player_position", "player_status", "age", "age_group", "player_salary",
+                "season", "wins", "region_name", "BMI_BodyMassIndex"]
+
+
+def _as_of_each_load(rows: str, key: str) -> str:
+    """Per load l and key, the key's latest row among the loads up to l."""
+    return (f"(SELECT l, r.* FROM loads JOIN ({rows}) r ON r.batch_no <= l "
+            f"QUALIFY row_number() OVER (PARTITION BY l, {key} ORDER BY r.batch_no DESC) = 1)")
+
+
+# The whole dimension after every load, each row compared with the one before.
+DIM_PLAYERS_CHANGE_FEED = f"""
+WITH loads AS (
+  SELECT batch_no AS l FROM player_feed UNION SELECT batch_no FROM team_season_feed UNION SELECT batch_no FROM region_list
+), a AS (
+  SELECT *, CAST(year(DATE '2026-01-01') - year(birth_date) AS INTEGER) AS age
+  FROM {_as_of_each_load(SILVER_PLAYERS, "player_id")}
+), team AS (
+  SELECT * FROM {_as_of_each_load(SILVER_TEAM_SEASONS, "stat_id")} WHERE team_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY l, team_id ORDER BY season DESC, stat_id DESC) = 1
+), reg AS (
+  SELECT * FROM {_as_of_each_load("SELECT * FROM region_list", "region_id")}
+), dim AS (
+  SELECT a.l, {DIM_PLAYER_VALUES}
+  FROM a LEFT JOIN team ON a.l = team.l AND a.team_id = team.team_id
+         LEFT JOIN reg ON a.l = reg.l AND a.region_id = reg.region_id
+), steps AS (
+  SELECT *, lag(dim) OVER (PARTITION BY player_id ORDER BY l) AS before FROM dim
+), compared AS (
+  SELECT *, list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM before.{c} THEN '{c}' END" for c in _DIM_COLUMNS)}],
+                        lambda c: c IS NOT NULL) AS differing
+  FROM steps
+)
+SELECT CAST(l AS INTEGER) AS batch_no, CASE WHEN before IS NULL THEN 'insert' ELSE 'update' END AS change,
+       CASE WHEN before IS NULL THEN [] ELSE differing END AS changed_columns, {", ".join(_DIM_COLUMNS)}
+FROM compared WHERE before IS NULL OR len(differing) > 0
+"""
+
 DIM_PLAYERS_UPSERT = DIM_PLAYERS
 DIM_PLAYERS_EXPORT = DIM_PLAYERS
 

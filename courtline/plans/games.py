@@ -186,8 +186,9 @@ def approx_points_quantiles_by_season(spark: SparkSession, data_dir: str) -> Dat
 
 def game_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the winning margin per season label."""
-    g = decided(typed_scores(current_games(spark, data_dir, ["season", "home_score", "away_score"])))
+    g = typed_scores(current_games(spark, data_dir, ["season", "home_score", "away_score"]))
     margin = F.abs(F.col("home_score") - F.col("away_score"))
+    g = g.filter(margin > 0)  # tied games and those without both scores are not decided
     q = F.percentile_approx(margin, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (g.groupBy("season").agg(F.count(F.lit(1)).alias("games"), q.alias("q"))
              .select("season", "games", *(F.col("q")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"]))))

@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-from courtline.plans import games, gold, players
+from courtline.plans import games, gold, players, upserts
 
 CURRENT = """(SELECT * FROM read_parquet('{d}/game_feed.parquet')
              QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY batch_no DESC) = 1)"""
@@ -37,6 +37,19 @@ def test_attendance_quantiles_within_rank_error(spark, medium_dir):
             assert _rank_ok(vals, q, v, 0.01)
 
 
+def test_margin_quantiles_within_rank_error(spark, medium_dir):
+    margin = f"abs({SCORE.format(c='home_score')} - {SCORE.format(c='away_score')})"
+    by_season = {}
+    for season, value in duckdb.sql(f"SELECT season, {margin} FROM {CURRENT.format(d=medium_dir)}").fetchall():
+        if value:
+            by_season.setdefault(season, []).append(value)
+    got = games.game_margin_quantiles(spark, medium_dir).collect()
+    assert {r.season: r.games for r in got} == {season: len(values) for season, values in by_season.items()}
+    for r in got:
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(by_season[r.season], q, v, 0.01)
+
+
 def test_points_quantiles_within_rank_error(spark, medium_dir):
     rows = duckdb.sql(f"""SELECT season, {SCORE.format(c='home_score')} + {SCORE.format(c='away_score')}
                           FROM {CURRENT.format(d=medium_dir)}""").fetchall()
@@ -77,12 +90,14 @@ def test_sample_is_reproducible_and_sized(spark, medium_dir):
 
 
 def test_export_manifest_counts_files_and_rows(spark, small_dir):
-    row = gold.export_manifest(spark, small_dir).first()
+    row = upserts.export_manifest(spark, small_dir).first()
     expected = gold.dim_players(spark, small_dir).count()
     assert row.files >= 1
     assert row.rows == expected
 
 
 def test_preview_rows_come_from_silver_games(spark, small_dir):
-    rows = games.silver.preview_rows(spark, small_dir, n=7).collect()
-    assert len(rows) == 7
+    preview = games.silver.preview_rows(spark, small_dir, n=7)
+    rows = preview.collect()
+    whole = {tuple(r) for r in spark.read.table("silver.games").select(*preview.columns).collect()}
+    assert len(rows) == 7 and {tuple(r) for r in rows} <= whole

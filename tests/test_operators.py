@@ -89,6 +89,10 @@ def test_rank_and_row_number_with_ties_and_nulls(spark):
     got = {r.id: (r.rank_flag, r.row_flag) for r in
            rank_within_groups(df, "y", "att", ["id", "b"]).collect()}
     assert got == {1: (1, 1), 2: (1, 2), 3: (3, 3), 4: (4, 4), 5: (1, 1), 6: (1, 2), 7: (1, 1)}
+    copies = rank_within_groups(df.unionByName(df.filter("id in (2, 4, 5)")), "y", "att", ["id", "b"])
+    assert sorted((r.id, r.rank_flag, r.row_flag) for r in copies.collect()) == [
+        (1, 1, 1), (2, 1, 2), (2, 1, 3), (3, 4, 4), (4, 5, 5), (4, 5, 6), (5, 1, 1), (5, 1, 2), (6, 1, 3), (7, 1, 1)]
+    assert rank_within_groups(df.limit(0), "y", "att", ["id", "b"]).count() == 0
     top = {r.id: r.rank_flag for r in top_ties_per_group(df, "y", "att", 1).collect()}
     assert top == {1: 1, 2: 1, 5: 1, 6: 1}
 
