@@ -9,7 +9,8 @@ exactly-once, even for rows that legitimately repeat.
 
 ``SegmentedTable`` keeps rows per key: a key's current rows are those of the
 latest segment that touched it, so a micro-batch rewrites only the keys it
-touches.  ``AppendLog`` keeps every segment's rows.
+touches.  Its files are partitioned by a hash of the key, and a read for some
+keys leaves the other partitions alone.  ``AppendLog`` keeps every segment's rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEGMENT = "__segment"
+BUCKET = "__bucket"
+KIND, NUMBER, ATTEMPT = "__kind", "__number", "__attempt"   # folders of a table, in this order
+_EMPTY = "__empty"
 _MARKER = "_SUCCESS"
 
 
@@ -31,15 +35,13 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_segments(spark: SparkSession, root: str, kind: str = "segment") -> dict[int, str]:
     """Segment (or snapshot) number -> path of its first committed attempt, from one glob."""
-    p, fs = _fs(spark, f"{root}/{kind}=*/attempt-*/{_MARKER}")
-    found = fs.globStatus(p) or []
+    p, fs = _fs(spark, f"{root}/{KIND}={kind}/{NUMBER}=*/{ATTEMPT}=*/{_MARKER}")
     attempts: dict[int, list[str]] = {}
-    for status in found:
+    for status in fs.globStatus(p) or []:
         attempt = status.getPath().getParent()
         folder = attempt.getParent().getName()
-        if folder.startswith(f"{kind}="):
-            attempts.setdefault(int(folder.split("=", 1)[1]), []).append(
-                f"{root}/{folder}/{attempt.getName()}")
+        attempts.setdefault(int(folder.split("=", 1)[1]), []).append(
+            f"{root}/{KIND}={kind}/{folder}/{attempt.getName()}")
     return {k: sorted(v)[0] for k, v in attempts.items()}
 
 
@@ -49,7 +51,7 @@ def next_segment(spark: SparkSession, root: str) -> int:
 
 
 def write_once(rows: DataFrame, root: str, segment: int, kind: str = "segment",
-               tag: int | None = None) -> bool:
+               tag: int | None = None, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``rows`` as ``segment`` unless a committed attempt exists; True if written.
 
     Rows carry ``tag`` (default: the segment number) in the segment column.
@@ -58,7 +60,8 @@ def write_once(rows: DataFrame, root: str, segment: int, kind: str = "segment",
     if segment in committed_segments(spark, root, kind):
         return False
     rows.withColumn(SEGMENT, F.lit(segment if tag is None else tag).cast("long")) \
-        .write.parquet(f"{root}/{kind}={segment}/attempt-{uuid.uuid4().hex}")
+        .write.partitionBy(*partition_by).parquet(
+            f"{root}/{KIND}={kind}/{NUMBER}={segment}/{ATTEMPT}={uuid.uuid4().hex}")
     return True
 
 
@@ -81,45 +84,78 @@ def read_segments(spark: SparkSession, root: str, before: int | None = None,
               if (before is None or k < before) and (start is None or k >= start)]
     if not paths:
         return None
-    return spark.read.parquet(*paths)
+    return spark.read.option("basePath", root).parquet(*paths).drop(KIND, NUMBER, ATTEMPT)
 
 
 class SegmentedTable:
     """Rows identified by ``keys``, replaced key by key.
 
+    Keys are dealt to ``buckets`` partitions by hash, so that a micro-batch reads
+    only those of the keys it touches; their number is fixed for a table and
+    should grow with its size, to a few gigabytes each.  A touched key without new rows has none
+    from then on: a marker takes their place.
+
     Every ``compact_every`` segments the current rows are also written as a
     snapshot, so a read takes the newest snapshot plus the segments after it
     instead of every segment ever written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16, buckets: int = 16):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
-        self.compact_every = compact_every
+        self.compact_every, self.buckets = compact_every, buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _compare(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """The rows whose key is (or is not) among the keys of others; NULL equals NULL."""
+        others = others.select(*(F.col(k).alias(f"__other_{k}") for k in self.keys)).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"__other_{k}")) for k in self.keys]
+        return rows.join(others, same, how)
 
-    def rows(self, before: int | None = None) -> DataFrame | None:
-        """Current rows of every key, from segments older than ``before`` when given."""
+    def rows(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame | None:
+        """Current rows of every key, from segments older than ``before`` when given.
+
+        With ``touched``, a frame with the key columns, only the rows of its keys.
+        """
         df = read_segments(self.spark, self.root, before, since_snapshot=True)
         if df is None:
             return None
+        if touched is not None:
+            # At most one number per bucket; as literals they keep other partitions from being read.
+            found = [r[0] for r in touched.select(self._bucket().alias(BUCKET)).distinct().collect()]
+            df = self._compare(df.filter(F.col(BUCKET).isin(found)), touched, "left_semi")
         # NULL is a key value like any other here, so pick by window, not by join.
         newest = F.max(SEGMENT).over(Window.partitionBy(*self.keys))
         return (df.withColumn("__newest", newest)
-                  .filter(F.col(SEGMENT) == F.col("__newest"))
-                  .drop(SEGMENT, "__newest"))
-
-    def write(self, rows: DataFrame, segment: int) -> bool:
-        """Store the new rows of the keys touched by micro-batch ``segment``."""
-        written = write_once(rows, self.root, segment)
+                  .filter((F.col(SEGMENT) == F.col("__newest")) & ~F.col(_EMPTY))
+                  .drop(SEGMENT, BUCKET, _EMPTY, "__newest"))
+
+    def write(self, rows: DataFrame, segment: int, touched: DataFrame | None = None) -> bool:
+        """Store the new rows of the keys touched by micro-batch ``segment``.
+
+        Keys of ``touched`` that have no row in ``rows`` lose the rows they had.
+        """
+        rows = rows.withColumn(_EMPTY, F.lit(False))
+        if touched is not None:
+            gone = self._compare(touched.select(*self.keys).distinct(), rows, "left_anti")
+            rows = rows.unionByName(gone.withColumn(_EMPTY, F.lit(True)), allowMissingColumns=True)
+        written = self._store(rows, segment)
         if self.compact_every and (segment + 1) % self.compact_every == 0:
             self.compact(segment + 1)
         return written
 
+    def _store(self, rows: DataFrame, segment: int, kind: str = "segment", tag: int | None = None) -> bool:
+        # Rows of a bucket come together before they are written, in as many tasks as their size needs.
+        rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        return write_once(rows, self.root, segment, kind, tag, (BUCKET,))
+
     def compact(self, upto: int) -> bool:
         """Snapshot the current rows as of the segments before ``upto``."""
         current = self.rows(before=upto)
         if current is None:
             return False
-        return write_once(current, self.root, upto, kind="snapshot", tag=upto - 1)
+        return self._store(current.withColumn(_EMPTY, F.lit(False)), upto, "snapshot", upto - 1)
 
 
 class AppendLog:

@@ -6,7 +6,11 @@ import time
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from courtline.operators.history import after_load
 from courtline.session import run_folder
+from courtline.sources import feeds
 from courtline.streaming import games as G
 from courtline.streaming import history as H
 from courtline.streaming import ingest as I
@@ -128,6 +132,56 @@ def test_ingest_rerun_loads_nothing_and_unknown_dataset_fails(spark):
         I.ingest_all(spark, landing, bronze, manifest, ["teams"])
 
 
+def season_deliveries(spark, loads):
+    """Made-up team seasons: load -> rows (stat_id, team_id, season, wins)."""
+    folder = os.path.join(run_folder(spark, "deliveries"), "seasons")
+    decimals = {name: "1.5" for name in feeds.TEAM_SEASON_DECIMALS}
+    schema = ", ".join(f"{c} {'string' if c in decimals or c == 'season' else feeds.COLUMN_TYPES['team_seasons'][c]}"
+                       for c in feeds.TEAM_SEASON_COLUMNS) + ", batch_no int"
+    for load, rows in loads.items():
+        full = [{**decimals, "stat_id": stat, "team_id": team, "season": season, "wins": wins, "losses": 82 - wins,
+                 "playoff_appearance": 0, "region_id": 1, "batch_no": load} for stat, team, season, wins in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").partitionBy("batch_no").parquet(folder)
+        path = os.path.join(folder, f"batch_no={load}")
+        for file in os.listdir(path):
+            os.utime(os.path.join(path, file), (time.time() - 10_000 + 10 * load,) * 2)
+    return folder
+
+
+def test_no_team_keeps_a_season_that_moved_away(spark):
+    # Season 1 is the only one of team 1; seasons 3 and 4 share a label until 4 leaves.
+    folder = season_deliveries(spark, {
+        1: [(1, 1, "2018-19", 40), (2, 7, "2019-20", 41), (3, 8, "2020-21", 30), (4, 8, "2020-21", 31)],
+        2: [(1, 7, "2018-19", 40)], 3: [(4, 9, "2020-21", 31)], 4: [(2, 7, "2019-20", 42)]})
+    found = {n: rows_of(H.teams_history(spark, folder, run_folder(spark, f"teams{n}"), files_per_trigger=n).select(
+        "team_id", "stat_id", "wins", "valid_from", "valid_to", "is_current")) for n in (1, 2, 64)}
+    assert found[1] == found[2] == found[64] == [
+        (7, 1, 40, "2018-19", "2019-20", False), (7, 2, 42, "2019-20", None, True),
+        (8, 3, 30, "2020-21", None, True), (9, 4, 31, "2020-21", None, True)]
+
+
+def test_history_by_load_can_be_shown_after_any_load(spark):
+    loads = {1: [(1, 1, "2018-19", 40), (2, 1, "2019-20", 50)], 2: [(1, 1, "2018-19", 41)], 3: [(1, 1, "2018-19", 41)],
+             5: [(1, 1, "2018-19", 43), (3, 2, "2019-20", 20)]}
+    whole = H.team_seasons_history(spark, season_deliveries(spark, loads), run_folder(spark, "seasons"))
+    for load in range(1, 6):
+        part = season_deliveries(spark, {n: rows for n, rows in loads.items() if n <= load})
+        assert rows_of(after_load(whole, load)) == rows_of(H.team_seasons_history(spark, part, run_folder(spark, "part")))
+
+
+def test_a_changed_key_reads_one_partition(spark):
+    from courtline.streaming.segments import SegmentedTable
+    table = SegmentedTable(spark, run_folder(spark, "keyed"), ["k"])
+    table.write(spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")), 0)
+    one = table.rows(touched=spark.createDataFrame([(7,)], "k long"))
+    assert [tuple(r) for r in one.collect()] == [(7, "old")]
+    files = one.inputFiles()
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert len(files) > 10 and "PartitionFilters: [(__bucket" in plan.replace("isnotnull(__bucket#", "(__bucket#")
+    table.write(table.rows().limit(0), 1, touched=spark.createDataFrame([(7,), (None,)], "k long"))
+    assert table.rows().count() == 999
+
+
 def test_segment_snapshots_do_not_change_reads(spark):
     from courtline.streaming.segments import SegmentedTable
     plain = SegmentedTable(spark, run_folder(spark, "plain"), ["k"], compact_every=0)
