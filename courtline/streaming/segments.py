@@ -100,7 +100,7 @@ class SegmentedTable:
     instead of every segment ever written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16, buckets: int = 8):
         self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
         self.compact_every, self.buckets = compact_every, buckets
 

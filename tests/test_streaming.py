@@ -177,7 +177,7 @@ def test_a_changed_key_reads_one_partition(spark):
     assert [tuple(r) for r in one.collect()] == [(7, "old")]
     files = one.inputFiles()
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert len(files) > 10 and "PartitionFilters: [(__bucket" in plan.replace("isnotnull(__bucket#", "(__bucket#")
+    assert len(files) == table.buckets and "PartitionFilters: [(__bucket" in plan.replace("isnotnull(__bucket#", "(__bucket#")
     table.write(table.rows().limit(0), 1, touched=spark.createDataFrame([(7,), (None,)], "k long"))
     assert table.rows().count() == 999
 
