@@ -11,18 +11,21 @@ import os
 import re
 from array import array
 from hashlib import sha256
+from operator import attrgetter
 
 from pyspark.broadcast import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 800_000   # kept per worker; beyond that the memory starts anew
+KNOWN_WORDS = 800_000   # kept per worker; frequent words come early, so later ones are not kept
+MISSED_WORDS = 4_000_000    # after so many words that were not known, the memory starts anew
 LONGEST_KNOWN = 64      # characters of a word worth remembering
 
-WHITE_SPACE_RUN = re.compile(r"\s\s|\0")
+TOKEN_ID = attrgetter("id")
+WHITE_SPACE = re.compile(r"\s")
 BEFORE_SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
 # Letters, then punctuation if any: the tokenizer cuts between them and nowhere else.
-WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+WORD_AND_MARKS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 def default_tokenizer() -> str:
@@ -36,13 +39,6 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def split_words(text: str) -> list[str]:
-    """Cut a text where the tokenizer cuts it too, whatever stands on either side."""
-    if WHITE_SPACE_RUN.search(text):
-        return BEFORE_SPACED_WORD.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-
 def byte_letters() -> dict[int, int]:
     """The letter that stands for each byte in byte-level vocabularies.
 
@@ -53,44 +49,71 @@ def byte_letters() -> dict[int, int]:
     return {byte: 256 + place for place, byte in enumerate(others)}
 
 
-class WordIds:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class UnevenSpace(ValueError):
+    """White space that the tokenizer may join with its neighbours."""
+
+
+class WordIds(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    Holds the ids of words by what stands between two spaces; each word includes
+    the space before it.  A line break belongs to the word after it, which then
+    has no space.  A missing word is encoded when it is first looked up.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.missed = 0
         self.tokenizer = tokenizer
-        self.known: dict[str, bytes] = {"": b""}
+        self.merge = tokenizer.model.tokenize
         self.byte_letters = byte_letters()
+        self.space = chr(self.byte_letters[ord(" ")])
+        self.marks: dict[str, bytes] = {"": b""}
+        self.line_break = self._ids_of("\n")
 
     def encode(self, text: str) -> bytes:
-        words = split_words(text)
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        elif new:
-            for word in new:
-                if len(word) > LONGEST_KNOWN:
-                    del self.known[word]
+        if self.missed > MISSED_WORDS:
+            self.clear()
+            self.missed = 0
+        first, *words = text.replace("\n", " \n").split(" ")
+        try:
+            if WHITE_SPACE.search(first):
+                raise UnevenSpace
+            return self._ids_of(first) + b"".join(map(self.__getitem__, words))
+        except UnevenSpace:
+            return b"".join(map(self._ids_of, BEFORE_SPACED_WORD.split(text)))
+
+    def _ids_of(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, letters: str, before: str = "") -> bytes:
+        """Ids of a run of letters, which needs no cutting, only the alphabet of bytes and the merges."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.byte_letters)
+        return array("I", map(TOKEN_ID, self.merge(before + letters))).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        found = WORD_AND_MARKS.fullmatch(word)
+        if found is None:
+            own = word[1:] if word.startswith("\n") else word
+            if not own or WHITE_SPACE.search(own):
+                raise UnevenSpace
+            ids = self._ids_of(word if own is not word else f" {word}")
+        else:
+            line_break, letters, marks = found.groups()
+            if marks and marks not in self.marks:
+                self.marks[marks] = self._ids_of(marks)
+            if line_break:
+                ids = self.line_break + self._merged(letters) + self.marks[marks]
+            elif marks:
+                ids = self[letters] + self.marks[marks]
+            else:
+                ids = self._merged(letters, self.space)
+        self.missed += 1
+        if len(self) < KNOWN_WORDS and len(word) <= LONGEST_KNOWN:
+            self[word] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> None:
-        plain = {word: found.groups() for word in words if (found := WORD_AND_MARKS.fullmatch(word))}
-        others = words.difference(plain) | {marks for _, marks in plain.values() if marks not in self.known}
-        order = list(others)
-        for word, found in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        merge = self.tokenizer.model.tokenize
-        for word, (letters, marks) in plain.items():
-            ids = self.known.get(letters)
-            if ids is None:
-                # A lone run of letters needs no cutting, only the alphabet of bytes and the merges.
-                spelled = letters.encode().decode("latin-1").translate(self.byte_letters)
-                ids = self.known[letters] = array("I", [token.id for token in merge(spelled)]).tobytes()
-            if marks:
-                self.known[word] = ids + self.known[marks]
-
 
 _encoders: dict[bytes, WordIds] = {}
 
