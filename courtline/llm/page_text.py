@@ -1,9 +1,11 @@
 """Main text of web pages, with the template that a site repeats removed.
 
 Every container element of a page gets a hash of its tag, its text and the
-hashes inside it.  Spark counts for each host on how many different pages each
-hash occurs; what recurs on many of them belongs to the site's template and is
-deleted wherever it stands.  Copies of one page count once, and the inside of an
+hashes inside it, and one of its structure alone: tags, class names and links,
+whatever the words and however often an item repeats.  Spark counts for each host
+on how many different pages each hash occurs; what recurs on many of them belongs
+to the site's template and is deleted wherever it stands.  Structure tells a
+template only outside of ``main`` and ``article``, on pages that have one.  Copies of one page count once, and the inside of an
 article never counts as template, so repeated articles stay whole; on a page
 without article elements, its ``main`` element is the article.  Elements
 that HTML itself marks as something else than content go too, which covers
@@ -71,12 +73,14 @@ def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "rank", "first", "formula", "digest")
+    __slots__ = ("tag", "dropped", "rank", "first", "formula", "digest", "shape", "telling")
 
-    def __init__(self, tag: str, dropped: int, rank: int, first: int, formula: bool):
+    def __init__(self, tag: str, dropped: int, rank: int, first: int, formula: bool, classes: str):
         self.tag, self.rank, self.first, self.formula = tag, rank, first, formula
         self.dropped = dropped  # texts up to this rank go
         self.digest = xxhash.xxh64(tag)
+        self.shape = [f"{tag}.{classes}"]   # itself, then what is in it, like neighbours once
+        self.telling = tag == "a" or bool(classes)  # plain tags alone are no template
 
 
 class PageReader(HTMLParser):
@@ -85,8 +89,10 @@ class PageReader(HTMLParser):
     Texts from ``article_rank`` on are safe from ``templates``.
     """
 
-    def __init__(self, templates: frozenset[int] = frozenset(), article_rank: int = HIGHEST_RANK):
+    def __init__(self, templates: frozenset[int] = frozenset(), article_rank: int = HIGHEST_RANK, by_name: bool = True):
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
+        self.shapes: set[int] = set()
         self.templates = templates
         self.article_rank = article_rank
         self.found: tuple[set[int], ...] = tuple(set() for _ in range(HIGHEST_RANK))  # by rank
@@ -105,7 +111,8 @@ class PageReader(HTMLParser):
 
     def subtrees(self) -> set[int]:
         """Hashes of the elements outside the article, once the page is read."""
-        return set().union(*self.found[:self.article_rank])
+        has_article = any(rank and text.strip() for text, rank in self.pieces)
+        return set(self.shapes if has_article else ()).union(*self.found[:self.article_rank])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         formula = tag == "math" or bool(self.open) and self.open[-1].formula
@@ -115,13 +122,16 @@ class PageReader(HTMLParser):
                 self._end_implied(tag)
         if tag in VOID:
             return
-        self.open.append(_Element(tag, self._dropped(tag, attrs), self.rank, len(self.pieces), formula))
+        classes = " ".join(value or "" for name, value in attrs if name == "class") if attrs else ""
+        self.open.append(_Element(tag, self._dropped(tag, attrs), self.rank, len(self.pieces), formula, classes))
         self.rank = max(self.rank, RANKS.get(tag, 0))
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         """The highest rank of the texts that go with an element; -1 if it stays."""
         if any(name == "hidden" for name, _ in attrs) or tag in NEVER_CONTENT:
             return HIGHEST_RANK
+        if not self.by_name:
+            return -1
         words = marks(attrs) if attrs else set()
         if tag in ("html", "body", *RANKS):
             # An article within an article may be a comment on it.
@@ -157,12 +167,22 @@ class PageReader(HTMLParser):
         digest = element.digest.intdigest() - (1 << 63)
         if self.open:
             self.open[-1].digest.update(digest.to_bytes(8, "little", signed=True))
+        shape = 0
+        if not element.rank:
+            shape = xxhash.xxh64_intdigest("<".join(element.shape)) - (1 << 63)
+            if self.open:
+                around = self.open[-1]
+                around.telling |= element.telling
+                if str(shape) != around.shape[-1]:
+                    around.shape.append(str(shape))
         if element.tag in INLINE:
             return
         if element.rank < self.article_rank and len(self.pieces) > element.first \
                 and not (element.formula or element.tag in ("html", "body", *RANKS)):
             self.found[element.rank].add(digest)
-            if digest in self.templates:
+            if shape and element.telling:
+                self.shapes.add(shape)
+            if digest in self.templates or shape and element.telling and shape in self.templates:
                 element.dropped = max(element.dropped, element.rank)
         if element.dropped >= 0:
             # What surrounds an article goes without it.
@@ -180,7 +200,7 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
+def page_elements(pages: DataFrame, by_name: bool = True) -> DataFrame:
     """Hashes of the elements that may belong to a template: ``subtree``, with facts of their page.
 
     ``pages`` has ``host``, ``html`` and its hash ``page``; ``text`` is a hash of the page's text.
@@ -189,7 +209,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for host, html, number in zip(batch.host, batch.html, batch.page):
-                page = PageReader()
+                page = PageReader(by_name=by_name)
                 text = xxhash.xxh64_intdigest(page.read(html)) - (1 << 63)
                 found += [(host, number, text, page.article_rank, subtree) for subtree in page.subtrees()]
             yield pd.DataFrame(found, columns=["host", "page", "text", "article_rank", "subtree"])
@@ -210,19 +230,25 @@ def compressed(html: pd.Series) -> pd.Series:
     return pd.Series([zlib.compress(page.encode(), 1) for page in html], dtype=object)
 
 
-@F.pandas_udf(StringType())
-def main_text(pages: pd.Series, templates: pd.Series, article_rank: pd.Series) -> pd.Series:
+def main_text(page: Column, templates: Column, article_rank: Column, by_name: bool) -> Column:
     """Main text of compressed pages, given the hashes of the template elements on each."""
-    return pd.Series([PageReader(frozenset(() if known is None else known.tolist()), rank)
-                      .read(zlib.decompress(page).decode())
-                      for page, known, rank in zip(pages, templates, article_rank)], dtype=object)
+    @F.pandas_udf(StringType())
+    def read(pages: pd.Series, templates: pd.Series, article_rank: pd.Series) -> pd.Series:
+        return pd.Series([PageReader(frozenset(() if known is None else known.tolist()), rank, by_name)
+                          .read(zlib.decompress(page).decode())
+                          for page, known, rank in zip(pages, templates, article_rank)], dtype=object)
 
+    return read(page, templates, article_rank)
 
-def extract_text(pages: DataFrame) -> DataFrame:
+
+def extract_text(pages: DataFrame, by_name: bool = True) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``, empty if a page has none.
 
     A null page is empty; pages without address form one host.  Blocks follow
     in page order, joined by one space, and white space inside them is one space.
+
+    With ``by_name`` off, only what recurs on a host is taken for its template, and
+    no element for its tag or class; small hosts then keep their menus.
     """
     known = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
                          F.coalesce("html", F.lit("")).alias("html")).withColumn("page", F.xxhash64("html"))
@@ -234,7 +260,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return pages.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    elements = stored(page_elements(known), "elements")
+    elements = stored(page_elements(known, by_name), "elements")
     recurring = stored(site_templates(elements), "recurring")
     # A page gets only the template elements that it has itself.
     templates = stored(elements.join(recurring, ["host", "subtree"], "left_semi").groupBy("host", "page")
@@ -243,7 +269,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     moved = known.select("page_id", "url", "host", "page", compressed("html").alias("content"))
     return moved.join(templates, ["host", "page"], "left").select(
         "page_id", "url",
-        main_text("content", "templates", F.coalesce("article_rank", F.lit(HIGHEST_RANK))).alias("text"))
+        main_text(F.col("content"), F.col("templates"), F.coalesce("article_rank", F.lit(HIGHEST_RANK)), by_name)
+        .alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,20 @@ def test_host_of_addresses(spark):
     urls = {"http://A.example:80/x": "a.example", "https://me@b.example?q": "b.example", "c.example/x": "", None: ""}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", host_of(F.col("url")).alias("host"))
     assert {r.url: r.host for r in rows.collect()} == urls
+
+
+def test_templates_are_found_by_structure_when_their_words_differ(spark):
+    # Made-up site: every page has its own menu, footer and box, and no name gives them away.
+    def page(i):
+        links = "".join(f"<li><a href='/{i}-{n}'>word{i}x{n}</a></li>" for n in range(3 + i % 4))
+        return (f"<body><div><ul>{links}</ul></div><h1>Story {i}</h1><article><p>Text {i} <a href='/x'>and</a> more.</p>"
+                f"<ul><li>item {i}</li></ul></article><div class='z9'>Box {i}</div></body>")
+    rows = [(i, "https://site.example/" + str(i), page(i)) for i in range(8)]
+    # Another host with too few pages, and a page without any article.
+    rows += [(20, "https://small.example/", page(20)),
+             *((30 + i, f"https://plain.example/{i}", f"<body><div class='t'><p>Plain {i}</p></div></body>") for i in range(9))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_text(pages, by_name=False).collect()}
+    assert all(texts[i] == f"Story {i} Text {i} and more. item {i}" for i in range(8))
+    assert texts[20].startswith("word20x0") and texts[20].endswith("Box 20")
+    assert all(texts[30 + i] == f"Plain {i}" for i in range(9))
