@@ -80,7 +80,7 @@ class _Element:
         self.dropped = dropped  # texts up to this rank go
         self.digest = xxhash.xxh64(tag)
         self.shape = [f"{tag}.{classes}"]   # itself, then what is in it, like neighbours once
-        self.telling = tag == "a" or bool(classes)  # plain tags alone are no template
+        self.telling = tag == "a" or tag in AROUND_CONTENT or bool(classes)  # other tags alone are no template
 
 
 class PageReader(HTMLParser):

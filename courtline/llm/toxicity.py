@@ -6,7 +6,8 @@ and word stems that labelled toxic documents use far more often than clean
 ones, each weighted by its log-odds.  An Aho-Corasick automaton finds all of
 them in one pass; a phrase in which clean documents use a listed word is an
 exception and cancels that word.  The weights found, divided by the length of
-the text, give the score.
+the text, give the score.  An exception holds for the listed words inside the
+phrase, each of which it cancels once, whether as a word or by its stem.
 
 The lexicon is learned from a sample of labelled documents of bounded size.
 """
@@ -29,10 +30,10 @@ from courtline.llm.tables import read_table
 from courtline.session import shared_root
 
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3000  # labelled documents to learn from, at most
-LEXICON_SIZE = 5000
 STEM_CHARS = range(4, 9)
 LEAST_EVIDENCE = 2.0   # lower bound of a term's log-odds
 STEM_GAIN = 1.5        # a stem replaces its words if it is in so many times more toxic documents
+LEAST_CLEAN_USES = 3   # clean documents with a phrase that make it an exception
 SPARE_WORDS = 20       # added to a text's length, so that one word in a short text is not everything
 
 # Cyrillic and Greek letters that look like Latin ones, and digits that stand for letters.
@@ -77,24 +78,33 @@ class Lexicon:
     """Terms with weights (`` word `` or `` stem``), exception phrases, and the limit of the density."""
 
     weights: dict[str, float]
-    exceptions: dict[str, float] = field(default_factory=dict)
+    exceptions: set[str] = field(default_factory=set)
     limit: float = 1.0
 
     def automaton(self) -> ahocorasick.Automaton | None:
+        """Finds terms and phrases; each has its weight, or None and its length for a phrase."""
         found = ahocorasick.Automaton()
-        for term, weight in {**self.weights, **self.exceptions}.items():
-            found.add_word(term, (term, weight))
+        for phrase in self.exceptions:
+            found.add_word(phrase, (None, len(phrase)))
+        for term, weight in self.weights.items():
+            found.add_word(term, (weight, len(term)))
         if not len(found):
             return None
         found.make_automaton()
         return found
 
     def density(self, words: list[str], automaton: ahocorasick.Automaton | None) -> float:
-        """Weights found for each word of the text."""
+        """Weights found outside exceptions, for each word of the text."""
         if not words or automaton is None:
             return 0.0
-        total = sum(weight for _, (_, weight) in automaton.iter(f" {' '.join(words)} "))
-        return max(0.0, total) / (len(words) + SPARE_WORDS)
+        found = list(automaton.iter(f" {' '.join(words)} "))
+        total = sum(weight for _, (weight, _) in found if weight)
+        if total and self.exceptions:
+            excepted = [(end - length, end) for end, (weight, length) in found if weight is None]
+            if excepted:
+                total = sum(weight for end, (weight, length) in found
+                            if weight and not any(a <= end - length and end <= b for a, b in excepted))
+        return total / (len(words) + SPARE_WORDS)
 
     def score(self, density: float) -> float:
         return density / (density + self.limit)
@@ -126,8 +136,7 @@ def weigh_terms(sample: DataFrame) -> dict[str, float]:
     rows = (sample.mapInPandas(_count_terms, "term string, toxic long, clean long")
                   .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
                   .withColumn("weight", weight)
-                  .filter(weight - 1.64 * F.sqrt(1 / in_toxic + 1 / in_clean) >= LEAST_EVIDENCE)
-                  .orderBy(F.desc("toxic"), "term").limit(LEXICON_SIZE).collect())
+                  .filter(weight - 1.64 * F.sqrt(1 / in_toxic + 1 / in_clean) >= LEAST_EVIDENCE).collect())
     support = {r.term: r.toxic for r in rows}
     best_word: dict[str, int] = {}
     for term, count in support.items():
@@ -148,25 +157,25 @@ def weigh_terms(sample: DataFrame) -> dict[str, float]:
     return kept
 
 
-def find_exceptions(sample: DataFrame, weights: dict[str, float]) -> dict[str, float]:
+def find_exceptions(sample: DataFrame, weights: dict[str, float]) -> set[str]:
     """Two-word phrases around listed words that several clean documents use and no toxic one."""
-    words = {t: w for t, w in weights.items() if t.endswith(" ")}
+    def listed(word: str) -> bool:
+        return f" {word} " in weights or any(f" {word[:n]}" in weights for n in STEM_CHARS if len(word) >= n)
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for text, toxic in zip(batch.text, batch.toxic):
                 folded = fold(text)
-                found += [(f" {a} {b} ", listed, toxic)
-                          for a, b, listed in {(a, b, x) for a, b in zip(folded, folded[1:])
-                                               for x in (a, b) if f" {x} " in words}]
-            yield pd.DataFrame(found, columns=["phrase", "listed", "toxic"])
-
-    rows = (sample.mapInPandas(phrases, "phrase string, listed string, toxic int")
-                  .groupBy("phrase", "listed").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-                  .filter((F.col("toxic") == 0) & (F.col("n") >= 3))
-                  .orderBy(F.desc("n"), "phrase").limit(LEXICON_SIZE).collect())
-    return {r.phrase: -words[f" {r.listed} "] for r in rows}
+                known = {word for word in set(folded) if listed(word)}
+                found += [(f" {a} {b} ", toxic)
+                          for a, b in set(zip(folded, folded[1:])) if known and (a in known or b in known)]
+            yield pd.DataFrame(found, columns=["phrase", "toxic"])
+
+    rows = (sample.mapInPandas(phrases, "phrase string, toxic int")
+                  .groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+                  .filter((F.col("toxic") == 0) & (F.col("n") >= LEAST_CLEAN_USES)).collect())
+    return {r.phrase for r in rows}
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
