@@ -181,6 +181,13 @@ INGEST_TEAM_SEASONS_BRONZE = _bronze_sql("team_seasons", "team_season_feed", _TE
 INGEST_REGIONS_BRONZE = _bronze_sql("regions", "region_list", _REGION_COLS)
 INGEST_RESUME_AFTER_STOP = INGEST_GAMES_BRONZE
 
+# Rows of games files whose header differs from the first one but has each of its columns once, in any case.
+RECOVER_REJECTED_FILES = INGEST_GAMES_BRONZE.replace(
+    "JOIN r ON f.header = r.header)",
+    """JOIN r ON f.header <> r.header
+             AND list_sort(list_filter([lower(x) FOR x IN f.header], lambda x: list_contains([lower(y) FOR y IN r.header], x)))
+                 = list_sort([lower(y) FOR y IN r.header]))""")
+
 INGEST_ALL_DATASETS = """
 WITH r AS (
   SELECT dataset, header AS remembered FROM landed_files
