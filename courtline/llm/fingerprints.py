@@ -6,10 +6,9 @@ terms between a lowest and a highest inverse document frequency: the lexicon.
 
 One hash over all of them would change with any single term.  The lexicon is
 therefore dealt at random into many subsets, from dense to very sparse ones, and
-the document's terms in each subset are hashed together.  An edit changes the
-subsets that hold a changed term and leaves the others alone.  Subsets that catch
-more than a few terms of a document are left out, so short and long documents
-alike are judged by subsets that can tell a partial change.
+the document's distinct terms in each subset are sorted and hashed together.  An
+edit changes the subsets that hold a changed term and leaves the others alone: in
+long documents the dense ones change, and the sparse ones tell how much stayed.
 
 Everything runs as DataFrame expressions; texts move between executors once.
 """
@@ -27,7 +26,6 @@ from courtline.session import shared_root
 
 LOWEST_IDF, HIGHEST_IDF = math.log(10), math.log(1000)  # in a tenth to a thousandth of the documents
 SUBSETS = 32            # of each density; a quarter as dense from one to the next
-MOST_TERMS = 3          # of a document in one subset
 SENT_TERMS = 1_000_000  # a lexicon of up to so many terms is sent to every executor
 
 BLOCK_DOCUMENTS = 2048
@@ -71,11 +69,9 @@ def subset_hashes(texts: DataFrame, known: DataFrame, keys: list[str], text_col:
     draw = F.xxhash64("term", F.lit(SUBSETS)).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 40))
     density = F.least(F.floor(_trailing_zeros(draw) / 2), F.lit(7))
     subset = density * SUBSETS + F.shiftright(draw, 44) % SUBSETS
-    # Distinct terms combine by exclusive or, which is the same in any order.
     parts = (found.groupBy(*keys, subset.cast("int").alias("subset"))
-                  .agg(F.bit_xor(F.xxhash64("term", F.lit(-1))).alias("hash"), F.count(F.lit(1)).alias("terms"))
-                  .filter(F.col("terms") <= MOST_TERMS)
-                  .select(*keys, _part(F.col("subset"), F.col("hash")).alias("part")))
+                  .agg(F.sort_array(F.collect_set("term")).alias("sorted"))
+                  .select(*keys, _part(F.col("subset"), F.xxhash64("sorted")).alias("part")))
     return parts.groupBy(*keys).agg(F.sort_array(F.collect_list("part")).alias("parts"))
 
 

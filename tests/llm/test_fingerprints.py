@@ -13,6 +13,18 @@ def test_equal_texts_have_equal_fingerprints_and_others_do_not(make_documents):
     assert len(set(found.values())) == len(ODD_ROWS) - 2
 
 
+def test_all_terms_count_in_long_texts_and_repeated_rows(make_documents):
+    # Each of 3000 terms is in a fiftieth of the documents; two texts hold them all but one.
+    rows = [(i, " ".join(f"t{j}" for j in range(i % 50, 3000, 50))) for i in range(400)]
+    long = " ".join(f"t{j}" for j in range(3000))
+    rows += [(1000, long), (1000, long), (1001, " ".join(reversed(long.split()))), (1002, long.replace("t777 ", ""))]
+    found = [(r.doc_id, r.fingerprint) for r in fingerprints.fingerprint(make_documents(rows)).collect() if r.doc_id >= 1000]
+    prints = dict(found)
+    assert len(found) == 4 and len(set(found)) == 3 and prints[1000] == prints[1001]
+    parts = [{text[i:i + 8] for i in range(0, len(text), 8)} for text in (prints[1000], prints[1002])]
+    assert len(parts[0]) > 3 * fingerprints.SUBSETS and len(parts[0] - parts[1]) == 1
+
+
 def test_lexicon_keeps_the_band(make_documents):
     rows = [(i, " ".join(["all", *["half"] * (i % 2), *["few"] * (i < 5), f"own{i}"])) for i in range(100)]
     known = fingerprints.lexicon(make_documents(rows), lowest_idf=0.5, highest_idf=3.0)
