@@ -17,6 +17,8 @@ from courtline.llm.tables import read_table
 from courtline.llm.toxicity import labelled_sample, learn_lexicon, toxicity
 from courtline.session import run_folder
 
+ROW = "__row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognisable language; texts without any letter go.
@@ -36,10 +38,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each near-duplicate group; rows count, so repeated ids do not matter."""
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())  # the same whenever these stored files are read
+    groups = near_duplicate_groups(rows, id_col=ROW)
+    others = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(ROW))
+    return rows.join(others, ROW, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
