@@ -679,3 +679,36 @@ FROM (SELECT * FROM ({SILVER_TEAM_SEASONS.strip().rstrip(";")})
 WHERE wins + losses > 0 AND {figure} IS NOT NULL""" for figure in (
     "pts_per_game", "opp_pts_per_game", "rebounds_per_game", "assists_per_game", "steals_per_game",
     "blocks_per_game", "fg_pct", "three_pt_pct", "ft_pct"))
+
+PLAYER_SALARY_HISTORY = """
+WITH r AS (SELECT DISTINCT player_id, batch_no, salary_usd FROM player_feed WHERE salary_usd IS NOT NULL),
+     l AS (SELECT *, lag(salary_usd) OVER (PARTITION BY player_id ORDER BY batch_no) AS previous_salary FROM r)
+SELECT player_id, batch_no, previous_salary, salary_usd AS new_salary, salary_usd - previous_salary AS change_usd
+FROM l WHERE salary_usd <> previous_salary
+"""
+
+ARENA_CAPACITY_ESTIMATE = f"""
+WITH g AS (SELECT arena_id, attendance FROM {_latest("game_feed", "game_id")} WHERE arena_id IS NOT NULL),
+     c AS (SELECT arena_id, max(attendance) AS capacity FROM (
+             SELECT arena_id, attendance FROM g WHERE attendance IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY 1)
+SELECT arena_id, count(attendance) AS attended_games, any_value(capacity) AS capacity_estimate,
+       count(*) FILTER (WHERE attendance = capacity) AS games_at_capacity
+FROM g LEFT JOIN c USING (arena_id) GROUP BY arena_id
+"""
+
+TEAM_SEASON_PAYROLL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN regexp_full_match(season, '[0-9]{{4}}-[0-9]{{2}}')
+                 THEN make_timestamp(CAST(left(season, 4) AS BIGINT) + 1, 1, 1, 0, 0, 0) END AS day
+  FROM {CURRENT_TEAM_SEASONS}
+), known AS (
+  SELECT d.day, p.* FROM (SELECT DISTINCT day FROM s) d JOIN player_feed p ON CAST(p.landed_at AS TIMESTAMP) < d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, player_id ORDER BY batch_no DESC) = 1
+), roster AS (
+  SELECT day, team_id, count(*) AS players, CAST(sum(salary_usd) AS BIGINT) AS payroll
+  FROM known WHERE is_active = 1 GROUP BY ALL
+)
+SELECT stat_id, s.team_id, season, wins, losses,
+       CASE WHEN s.day IS NOT NULL THEN coalesce(players, 0) END AS players, payroll
+FROM s LEFT JOIN roster r ON s.day = r.day AND s.team_id = r.team_id
+"""

@@ -242,3 +242,14 @@ def margin_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("games"), F.avg(margin).alias("avg_margin"),
                   F.count_if(margin <= CLOSE_MARGIN).alias("close_games"),
                   F.count_if(margin >= BLOWOUT_MARGIN).alias("blowouts")))
+
+
+def arena_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arena, the highest attendance that at least two of its games share: sold-out games report the same figure."""
+    counts = (current_games(spark, data_dir, ["arena_id", "attendance"]).filter(F.col("arena_id").isNotNull())
+              .groupBy("arena_id", "attendance").agg(F.count(F.lit(1)).alias("n")))
+    recurring = F.max(F.when(F.col("attendance").isNotNull() & (F.col("n") > 1), F.struct("attendance", "n")))
+    attended = F.sum(F.when(F.col("attendance").isNotNull(), F.col("n")).otherwise(0))
+    return (counts.groupBy("arena_id").agg(attended.alias("attended_games"), recurring.alias("full"))
+            .select("arena_id", "attended_games", F.col("full.attendance").alias("capacity_estimate"),
+                    F.coalesce("full.n", F.lit(0)).cast("long").alias("games_at_capacity")))

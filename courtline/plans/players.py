@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import labels as L
 from courtline.operators import quality
-from courtline.operators.latest import as_of_load
+from courtline.operators.latest import as_of_load, latest_per_key
 from courtline.plans import gold, silver
 from courtline.plans.current import current_players, current_team_seasons
 from courtline.sources import feeds
@@ -157,3 +157,40 @@ def player_career_stints(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.min("batch_no").alias("first_batch_no"),
                        F.max("batch_no").alias("last_batch_no"),
                        F.count(F.lit(1)).alias("deliveries")))
+
+
+def player_salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a player's salary over the loads, with its size; unknown salaries are passed over."""
+    own = Window.partitionBy("player_id").orderBy("batch_no")
+    known = (feeds.players(spark, data_dir, ["player_id", "batch_no", "salary_usd"])
+             .filter(F.col("salary_usd").isNotNull()).distinct()
+             .withColumn("previous_salary", F.lag("salary_usd").over(own)))
+    return known.filter(F.col("salary_usd") != F.col("previous_salary")).select(
+        "player_id", "batch_no", "previous_salary", F.col("salary_usd").alias("new_salary"),
+        (F.col("salary_usd") - F.col("previous_salary")).alias("change_usd"))
+
+
+def _midnight(season: Column) -> Column:
+    """Start (UTC, in microseconds) of 1 January within a season such as 2021-22; null for other labels."""
+    year = F.when(season.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.left(season, F.lit(4)).try_cast("int"))
+    return F.unix_date(F.make_date(year + 1, F.lit(1), F.lit(1))).cast("long") * 86_400_000_000
+
+
+def team_season_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team season with the active players the team had on 1 January, as known then, and what they earned.
+
+    There is one such day per season label, so each delivery of a player is
+    compared with a short list of days.
+    """
+    seasons = latest_per_key(feeds.team_seasons(
+        spark, data_dir, ["stat_id", "team_id", "season", "wins", "losses", "batch_no"]), "stat_id")
+    seasons = seasons.withColumn("day", _midnight(F.col("season")))
+    days = [r[0] for r in seasons.select("day").filter(F.col("day").isNotNull()).distinct().collect()]
+    rows = feeds.players(spark, data_dir, ["player_id", "batch_no", "team_id", "is_active", "salary_usd", "landed_at"])
+    later = F.filter(F.lit(days).cast("array<bigint>"), lambda day: day > F.unix_micros("landed_at"))
+    known = latest_per_key(rows.withColumn("day", F.explode(later)).drop("landed_at"), ["player_id", "day"])
+    rosters = (known.filter(F.col("is_active") == 1).groupBy("team_id", "day")
+               .agg(F.count(F.lit(1)).alias("players"), F.sum("salary_usd").alias("payroll")))
+    players = F.when(F.col("day").isNotNull(), F.coalesce("players", F.lit(0)))
+    return seasons.join(rosters, ["team_id", "day"], "left").select(
+        "stat_id", "team_id", "season", "wins", "losses", players.alias("players"), "payroll")
