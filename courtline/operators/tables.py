@@ -6,6 +6,9 @@ A failed write therefore leaves the previous version readable.  Version folders
 sort by time, and the newest one with a ``_SUCCESS`` marker is the table's
 current data; that is how a new session finds a table that exists only in
 storage.
+
+Only folders that this process wrote itself are ever deleted, and only through
+``delete_own``.
 """
 
 from __future__ import annotations
@@ -17,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtline.session import input_bytes
+
 SUCCESS_MARKER = "_SUCCESS"
+FILE_BYTES = 128 << 20  # size that merged files aim at
+
+_OWN: set[str] = set()  # folders that this process wrote
 
 
 class SchemaMismatchError(ValueError):
@@ -58,6 +66,54 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def note_own(path: str) -> None:
+    """Remember a folder that this process wrote."""
+    _OWN.add(path)
+
+
+def delete_own(spark: SparkSession, path: str, keep_markers: bool = False) -> bool:
+    """Delete a folder if this process wrote it, or only its data; False if another process did."""
+    if path not in _OWN:
+        return False
+    p, fs = _hadoop_path(spark, path)
+    for part in [s.getPath() for s in fs.listStatus(p) if not s.getPath().getName().startswith("_")] if keep_markers else [p]:
+        fs.delete(part, True)
+    _OWN.discard(path)
+    return True
+
+
+def in_fewer_files(rows: DataFrame, paths: list[str]) -> DataFrame | None:
+    """The rows stored in ``paths``, dealt to as many tasks as their size needs files; None if they have no more."""
+    wanted = max(1, -(-input_bytes(rows.sparkSession, paths) // FILE_BYTES))
+    return rows.coalesce(wanted) if len(rows.inputFiles()) > wanted else None
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Complete version folders under a table root, oldest first."""
+    if not exists(spark, root):
+        return []
+    found, fs = _hadoop_path(spark, f"{root.rstrip('/')}/v*/{SUCCESS_MARKER}")
+    names = sorted(s.getPath().getParent().getName() for s in fs.globStatus(found) or [])
+    return [f"{root.rstrip('/')}/{name}" for name in names]
+
+
+def maintain(spark: SparkSession, name: str, root: str, keep: int = 3) -> None:
+    """Merge the small files of table ``name`` and delete its outdated versions, but for the last ``keep``.
+
+    Merged files are a new version, so readers find either all old files or all
+    new ones.  Those that still read the previous version can finish.  Versions
+    that another process wrote are left alone.
+    """
+    if not restore(spark, name, root):
+        return
+    current = latest_version(spark, root)
+    merged = in_fewer_files(spark.read.parquet(current), [current])
+    if merged is not None:
+        publish(merged, name, root)
+    for path in versions(spark, root)[:-max(1, keep)]:
+        delete_own(spark, path)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Newest complete version folder under a table root, or None.
 
@@ -80,6 +136,7 @@ def publish(df: DataFrame, name: str, root: str) -> str:
     """Replace table ``name`` (rows and schema) with ``df``; returns the new version path."""
     path = _new_version(root)
     df.write.mode("errorifexists").parquet(path)
+    note_own(path)
     register(df.sparkSession, name, path)
     return path
 

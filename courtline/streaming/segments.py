@@ -1,7 +1,8 @@
 """Tables maintained by micro-batches, stored as append-only segments.
 
 ``foreachBatch`` runs at least once per micro-batch: after a failure Spark
-replays the batch.  These stores never rewrite or delete files.  Micro-batch
+replays the batch.  These stores never rewrite files, and only ``maintain``
+deletes any: the data of segments that merged files or snapshots replaced.  Micro-batch
 ``k`` writes segment ``k`` into a fresh attempt folder; a segment that already
 has a committed attempt is not written again, and readers take exactly one
 committed attempt per segment.  That makes every micro-batch's write
@@ -20,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.operators.tables import delete_own, in_fewer_files, note_own
+
 SEGMENT = "__segment"
 BUCKET = "__bucket"
 KIND, NUMBER, ATTEMPT = "__kind", "__number", "__attempt"   # folders of a table, in this order
@@ -59,18 +62,39 @@ def write_once(rows: DataFrame, root: str, segment: int, kind: str = "segment",
     spark = rows.sparkSession
     if segment in committed_segments(spark, root, kind):
         return False
-    rows.withColumn(SEGMENT, F.lit(segment if tag is None else tag).cast("long")) \
-        .write.partitionBy(*partition_by).parquet(
-            f"{root}/{KIND}={kind}/{NUMBER}={segment}/{ATTEMPT}={uuid.uuid4().hex}")
+    _write_attempt(rows.withColumn(SEGMENT, F.lit(segment if tag is None else tag).cast("long")),
+                   root, segment, kind, partition_by)
     return True
 
 
+def _write_attempt(rows: DataFrame, root: str, number: int, kind: str, partition_by: tuple[str, ...] = ()) -> None:
+    path = f"{root}/{KIND}={kind}/{NUMBER}={number}/{ATTEMPT}={uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    note_own(path)
+
+
+def delete_replaced(spark: SparkSession, root: str, kind: str) -> None:
+    """Delete the data of segments that were replaced by all but the newest merged files or snapshot.
+
+    What the newest one replaced stays for those who still read it.  Markers stay
+    too, as they tell which micro-batches are done.
+    """
+    done = sorted(committed_segments(spark, root, kind))
+    if len(done) > 1:
+        for number, path in committed_segments(spark, root).items():
+            if number < done[-2]:
+                delete_own(spark, path, keep_markers=True)
+        if kind == "snapshot":  # each holds all rows, while merged files hold those since the ones before
+            for path in [p for number, p in committed_segments(spark, root, kind).items() if number < done[-2]]:
+                delete_own(spark, path)
+
+
 def read_segments(spark: SparkSession, root: str, before: int | None = None,
-                  since_snapshot: bool = False) -> DataFrame | None:
+                  since_snapshot: bool = False, merged: bool = False) -> DataFrame | None:
     """Committed segments older than ``before`` (all when None), or None if there are none.
 
     With ``since_snapshot``, the newest snapshot taken at or before ``before``
-    replaces every segment older than it.
+    replaces every segment older than it; with ``merged``, merged files do.
     """
     segs = committed_segments(spark, root)
     start, paths = None, []
@@ -80,6 +104,10 @@ def read_segments(spark: SparkSession, root: str, before: int | None = None,
         if usable:
             start = max(usable)
             paths.append(snaps[start])
+    if merged:
+        usable = {k: p for k, p in committed_segments(spark, root, "merged").items() if before is None or k <= before}
+        start = max(usable, default=None)
+        paths += [usable[k] for k in sorted(usable)]
     paths += [p for k, p in sorted(segs.items())
               if (before is None or k < before) and (start is None or k >= start)]
     if not paths:
@@ -157,6 +185,16 @@ class SegmentedTable:
             return False
         return self._store(current.withColumn(_EMPTY, F.lit(False)), upto, "snapshot", upto - 1)
 
+    def maintain(self) -> None:
+        """Snapshot the current rows if segments followed the last snapshot, and delete outdated data.
+
+        The table can no longer be read as it was before the last snapshot but one.
+        """
+        upto = next_segment(self.spark, self.root)
+        if upto > max(committed_segments(self.spark, self.root, "snapshot"), default=0):
+            self.compact(upto)
+        delete_replaced(self.spark, self.root, "snapshot")
+
 
 class AppendLog:
     """Rows appended per micro-batch, each micro-batch exactly once."""
@@ -169,7 +207,24 @@ class AppendLog:
 
     def rows(self, before: int | None = None, with_segment: bool = False) -> DataFrame | None:
         """Every appended row (segments older than ``before`` when given)."""
-        df = read_segments(self.spark, self.root, before)
+        df = read_segments(self.spark, self.root, before, merged=True)
         if df is None or with_segment:
             return df
         return df.drop(SEGMENT)
+
+    def maintain(self, below: int | None = None) -> None:
+        """Merge the files of all segments (``below`` a number) that no earlier call merged; rows keep their segment.
+
+        Each call handles only what was added since the last one, however large
+        the table.  Segments added later must have higher numbers.
+        """
+        start = max(committed_segments(self.spark, self.root, "merged"), default=0)
+        new = {k: path for k, path in committed_segments(self.spark, self.root).items()
+               if k >= start and (below is None or k < below)}
+        if new:
+            paths = [new[k] for k in sorted(new)]
+            rows = self.spark.read.option("basePath", self.root).parquet(*paths).drop(KIND, NUMBER, ATTEMPT)
+            merged = in_fewer_files(rows, paths)
+            if merged is not None:
+                _write_attempt(merged, self.root, max(new) + 1, "merged")
+        delete_replaced(self.spark, self.root, "merged")
