@@ -28,6 +28,7 @@ from courtline.session import shared_root
 
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 512      # of a tile, multiplied together
+PAIRS_AT_ONCE = 65536   # compared further after their first dimensions
 AXES_SAMPLE = 4096      # vectors from which the principal axes are taken
 FIRST_SHARE = 0.25      # of the dimensions, added up for every pair
 ROUNDING = 1e-4         # more than single precision can lose in a product of unit vectors
@@ -69,21 +70,24 @@ def linked_pairs(one: np.ndarray, other: np.ndarray, axes: np.ndarray | None,
     turn = (lambda x: x) if axes is None else (lambda x: x @ axes)
     a, b = turn(one).astype(np.float32), turn(other).astype(np.float32)
     first = max(1, round(size * FIRST_SHARE))
-    stages = [first, *range(2 * first, size, first), size]
+    ends = [first, *range(2 * first, size, first), size]
+    stages = [(done, upto, *(np.linalg.norm(x[:, upto:], axis=1) for x in (a, b))) for done, upto in zip(ends, ends[1:])]
     rest = [np.linalg.norm(x[:, first:], axis=1)[:, None] for x in (a, b)]
     # With the remaining length as one more dimension, a product is at once the bound.
     bounded_a, bounded_b = (np.hstack([x[:, :first], r]).astype(np.float32) for x, r in zip((a, b), rest))
     for start in range(0, len(a), ROWS_AT_ONCE):
-        rows, columns = np.nonzero(bounded_a[start:start + ROWS_AT_ONCE] @ bounded_b.T >= threshold - ROUNDING)
-        rows += start
-        sums = np.einsum("ij,ij->i", a[rows, :first], b[columns, :first])
-        for done, upto in zip(stages, stages[1:]):
-            sums += np.einsum("ij,ij->i", a[rows, done:upto], b[columns, done:upto])
-            left = np.linalg.norm(a[:, upto:], axis=1)[rows] * np.linalg.norm(b[:, upto:], axis=1)[columns]
-            alive = sums + left >= threshold - ROUNDING
-            rows, columns, sums = rows[alive], columns[alive], sums[alive]
-        exact = np.einsum("ij,ij->i", one[rows], other[columns]) >= threshold
-        yield rows[exact], columns[exact]
+        near = np.nonzero(bounded_a[start:start + ROWS_AT_ONCE] @ bounded_b.T >= threshold - ROUNDING)
+        # In a dense tile nearly all pairs are left, and copies of all their vectors would not fit.
+        for part in range(0, len(near[0]), PAIRS_AT_ONCE):
+            rows, columns = (side[part:part + PAIRS_AT_ONCE] for side in near)
+            rows = rows + start
+            sums = np.einsum("ij,ij->i", a[rows, :first], b[columns, :first])
+            for done, upto, left_a, left_b in stages:
+                sums += np.einsum("ij,ij->i", a[rows, done:upto], b[columns, done:upto])
+                alive = sums + left_a[rows] * left_b[columns] >= threshold - ROUNDING
+                rows, columns, sums = rows[alive], columns[alive], sums[alive]
+            exact = np.einsum("ij,ij->i", one[rows], other[columns]) >= threshold
+            yield rows[exact], columns[exact]
 
 
 def compare_tiles(one: pa.Table, other: pa.Table | None, axes: np.ndarray | None, threshold: float) -> pa.Table:

@@ -27,7 +27,7 @@ from courtline.session import run_folder
 
 SHARDS = 40
 SEED = 1938
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 64 << 20
 ROWS_AT_ONCE = 2048
 
 

@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from courtline.llm.embedding_links import link_embeddings
+from courtline.llm.embedding_links import TILE_ROWS, compare_tiles, link_embeddings
 
 
 def table(spark, vectors):
@@ -32,3 +35,14 @@ def test_links_match_comparing_all_pairs(spark, tile_rows):
 
 def test_empty_table(spark):
     assert link_embeddings(table(spark, [])).count() == 0
+
+
+def test_a_dense_tile_takes_bounded_memory():
+    close = np.random.default_rng(5).normal(size=(TILE_ROWS, 64)) * 0.01 + 1
+    tile = pa.table({"node": np.arange(TILE_ROWS), "copies": np.ones(TILE_ROWS, np.int64), "embedding": list(close)})
+    tracemalloc.start()
+    links = compare_tiles(tile, None, None, 0.95)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(links["links"].to_pylist()) == {TILE_ROWS - 1} and set(links["neighbour"].to_pylist()) == {0}
+    assert peak < 250 << 20
