@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtline.operators.tables import exists
 from courtline.sources import landing
-from courtline.streaming.ingest import BINARY_FILE_SCHEMA, BronzeIngest
+from courtline.streaming.ingest import BINARY_FILE_SCHEMA, FILES_AT_ONCE, BronzeIngest
 from courtline.streaming.segments import SEGMENT, AppendLog, next_segment
 
 # One row each time a file was looked at.  Its rows lie in segment stored_in, null if it never loaded;
@@ -37,7 +37,7 @@ class FollowedFiles:
     """
 
     def __init__(self, spark: SparkSession, landing_root: str, dataset: str, bronze_root: str,
-                 manifest: DataFrame, files_at_once: int = 512):
+                 manifest: DataFrame, files_at_once: int = FILES_AT_ONCE):
         self.spark, self.files_at_once = spark, files_at_once
         self.source = BronzeIngest(spark, landing_root, dataset, bronze_root, manifest)
         self.table = self.source.table
@@ -108,8 +108,9 @@ class FollowedFiles:
     def run(self) -> DataFrame:
         """Load what is new or changed; returns the bronze table."""
         files = self._touched()
-        for start in range(0, len(files), self.files_at_once):
-            self._load(files[start:start + self.files_at_once])
+        with landing.few_listing_tasks(self.spark):
+            for start in range(0, len(files), self.files_at_once):
+                self._load(files[start:start + self.files_at_once])
         return self.bronze()
 
     def bronze(self) -> DataFrame | None:
