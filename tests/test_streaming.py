@@ -182,6 +182,22 @@ def test_a_changed_key_reads_one_partition(spark):
     assert table.rows().count() == 999
 
 
+def test_stored_rows_stay_in_place_when_few_touched_keys_are_known(spark):
+    from courtline.streaming.segments import SegmentedTable
+    table = SegmentedTable(spark, run_folder(spark, "keyed"), ["k"])
+    table.write(spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v")), 0)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if the touched keys were many
+    try:
+        known = table.rows(touched=spark.range(990, 5000).withColumnRenamed("id", "k"))
+        plan = known._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.k for r in known.collect()) == list(range(990, 1000))
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_segment_snapshots_do_not_change_reads(spark):
     from courtline.streaming.segments import SegmentedTable
     plain = SegmentedTable(spark, run_folder(spark, "plain"), ["k"], compact_every=0)
