@@ -60,12 +60,12 @@ def game_state(spark: SparkSession, folder: str, root: str, files_per_trigger: i
     stream = delivery_stream(spark, folder, _schema(spark, folder), files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(silver.typed_games(batch), "game_id")
-        old = table.rows(before=batch_id)
+        delivered = rows = silver.typed_games(batch).persist()
+        old = table.rows(before=batch_id, touched=delivered)
         if old is not None:
-            touched = old.join(newest.select("game_id"), "game_id", "left_semi")
-            newest = latest_per_key(newest.unionByName(touched), "game_id")
-        table.write(newest, batch_id)
+            rows = delivered.unionByName(old)
+        table.write(latest_per_key(rows, "game_id"), batch_id)
+        delivered.unpersist()
 
     run_available(stream.writeStream.foreachBatch(step), f"{root}/_checkpoint")
     return table.rows()
