@@ -24,8 +24,8 @@ LONGEST_KNOWN = 64      # characters of a word worth remembering
 TOKEN_ID = attrgetter("id")
 WHITE_SPACE = re.compile(r"\s")
 BEFORE_SPACED_WORD = re.compile(r"(?<=\S)(?= \S)")
-# Letters, then punctuation if any: the tokenizer cuts between them and nowhere else.
-WORD_AND_MARKS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Letters, then punctuation or other signs if any: the tokenizer cuts between them and nowhere else.
+WORD_AND_MARKS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{0,4})")
 
 
 def default_tokenizer() -> str:
@@ -74,6 +74,7 @@ class WordIds(dict):
     def encode(self, text: str) -> bytes:
         if self.missed > MISSED_WORDS:
             self.clear()
+            self.marks = {"": b""}
             self.missed = 0
         first, *words = text.replace("\n", " \n").split(" ")
         try:
@@ -101,14 +102,13 @@ class WordIds(dict):
             ids = self._ids_of(word if own is not word else f" {word}")
         else:
             line_break, letters, marks = found.groups()
-            if marks and marks not in self.marks:
+            if marks not in self.marks:
                 self.marks[marks] = self._ids_of(marks)
             if line_break:
                 ids = self.line_break + self._merged(letters) + self.marks[marks]
-            elif marks:
-                ids = self[letters] + self.marks[marks]
             else:
-                ids = self._merged(letters, self.space)
+                # Most new words are rare, so one with marks takes no second place for its letters alone.
+                ids = (self.get(letters) or self._merged(letters, self.space)) + self.marks[marks]
         self.missed += 1
         if len(self) < KNOWN_WORDS and len(word) <= LONGEST_KNOWN:
             self[word] = ids

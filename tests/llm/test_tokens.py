@@ -8,7 +8,7 @@ from odd_rows import ODD_ROWS
 from tokenizers import Tokenizer
 
 from courtline.llm import packing, token_files
-from courtline.llm.token_ids import default_tokenizer, word_ids
+from courtline.llm.token_ids import WordIds, default_tokenizer, word_ids
 
 TOKENIZER = Tokenizer.from_file(default_tokenizer())
 ENCODER = word_ids(open(default_tokenizer(), encoding="utf-8").read())
@@ -23,11 +23,20 @@ def as_list(ids):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.sampled_from("ab Z.,'s1é\n\t\r\0\x1c\x85\xa0日½_"), max_size=30))
+@given(st.text(st.sampled_from("ab Z.,)*\\'s1é\n\t\r\0\x1c\x85\xa0日½_"), max_size=30))
 def test_word_by_word_ids_equal_the_tokenizers(text):
     assert as_list(ENCODER.encode(text)) == plain_ids(text, 0)[:-1]
 
 
+def test_new_words_before_signs_are_merged_without_cutting_and_kept_once(monkeypatch):
+    encoder = WordIds(TOKENIZER)
+    text = "A " + " ".join(f"{word}{signs}" for signs in (")", '."', "***", "]") for word in ("xylo", "quorvé", "zimt"))
+    cut = []
+    monkeypatch.setattr(encoder, "_ids_of", lambda part, ids_of=encoder._ids_of: cut.append(part) or ids_of(part))
+    assert as_list(encoder.encode(text)) == plain_ids(text, 0)[:-1]
+    assert cut == ["A", ")", '."', "***", "]"] and list(encoder) == text.split(" ")[1:]
+
+
 @settings(max_examples=50, deadline=None)
 @given(st.lists(st.sampled_from([0, 255, 256, 50_000, 70_000, 2**32 - 1]), max_size=2000), st.data())
 def test_any_stretch_of_a_token_file_reads_back(ids, data):
